@@ -204,3 +204,52 @@ def elevation_report(spark: SparkSession, folder: str) -> DataFrame:
     lines = reports.elevation_report_lines(hierarchy.elevations_by_country(_graph(spark, folder)))
     reports.write_report(lines, output_folder(spark, "elevation-report") + ".txt")
     return lines
+
+
+# Traversals and network algorithms.
+def min_stops_to_hub(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import traversal
+
+    return traversal.min_stops_to_hub(_graph(spark, folder))
+
+
+def shortest_distance_to_hub(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import traversal
+
+    return traversal.shortest_distance_to_hub(_graph(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import components
+
+    return components.connected_components(_graph(spark, folder))
+
+
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import components
+
+    return components.strongly_connected_components(_graph(spark, folder))
+
+
+def pagerank_airports(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import ranking
+
+    return ranking.pagerank(_graph(spark, folder))
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import ranking
+
+    return ranking.triangle_count(_graph(spark, folder))
+
+
+def route_communities(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import ranking
+
+    return ranking.route_communities(_graph(spark, folder))
+
+
+def route_distance_model(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import distance_model
+
+    return distance_model.route_distance_model(_graph(spark, folder))

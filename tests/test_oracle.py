@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from aerograph import queries as q
 from aerograph.operators import hierarchy, network, patterns, quality, routes
+from tests.conftest import data_root
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 
 # query name -> (query function, reference SQL, whether row order matters)
@@ -51,10 +54,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_small, name):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, name, folder):
+    path = os.path.join(data_root(), folder)
     fn, sql, ordered = CASES[name]
-    actual = spark_rows(fn(spark, sf_small))
-    expected = duck_rows(sf_small, sql)
+    actual = spark_rows(fn(spark, path))
+    expected = duck_rows(path, sql)
     if ordered:
         assert actual == expected
     else:
