@@ -253,3 +253,59 @@ def route_distance_model(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.operators import distance_model
 
     return distance_model.route_distance_model(_graph(spark, folder))
+
+
+# GraphML extract files.
+def _extracts(spark: SparkSession, folder: str):
+    from aerograph.sources import graphml
+
+    parsed = graphml.parsed_rows(graphml.read_elements(spark, f"{folder.rstrip('/')}/graphml_elements.parquet"))
+    return parsed, graphml.file_status(parsed)
+
+
+def graphml_scan_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    parsed, _ = _extracts(spark, folder)
+    return graphml.graphml_scan_counts(parsed)
+
+
+def graphml_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.graphml_vertices(*_extracts(spark, folder))
+
+
+def graphml_edges(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.graphml_edges(*_extracts(spark, folder))
+
+
+def graphml_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.graphml_violations(*_extracts(spark, folder))
+
+
+def graphml_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    _, status = _extracts(spark, folder)
+    return status.where("NOT complete").select("file", "landed_at", "rows")
+
+
+def graphml_release_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.graphml_release_catalog(*_extracts(spark, folder))
+
+
+def late_releases(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.late_releases(graphml.read_elements(spark, f"{folder.rstrip('/')}/graphml_elements.parquet"))
+
+
+def graphml_release_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.sources import graphml
+
+    return graphml.graphml_release_diff(*_extracts(spark, folder))
