@@ -40,21 +40,22 @@ def parent_edges(graph: PropertyGraph, label: str, prefix: str) -> DataFrame:
     )
 
 
-def elevation_matches(graph: PropertyGraph) -> DataFrame:
+def elevation_matches(graph: PropertyGraph, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (airport row, continent edge and row, country edge and row).
 
     A doubled edge repeats the airport, an airport under two continents
     appears under both, and an airport lacking either parent is absent.
-    Columns: continentCode, continentName, countryCode, countryName,
-    airportElevation.
+    Columns: ``keep`` (airport columns passed through), continentCode,
+    continentName, countryCode, countryName, airportElevation.
     """
-    airports = graph.airports().select(F.col("id").alias("a_id"), F.col("elev").alias("airportElevation"))
+    airports = graph.airports().select(
+        *keep, F.col("id").alias("a_id"), F.col("elev").alias("airportElevation"))
     continents = parent_edges(graph, CONTINENT, "continent").withColumnRenamed("child_id", "k_id")
     countries = parent_edges(graph, COUNTRY, "country").withColumnRenamed("child_id", "y_id")
     return (
         airports.join(continents, airports.a_id == continents.k_id)
         .join(countries, airports.a_id == countries.y_id)
-        .select("continentCode", "continentName", "countryCode", "countryName", "airportElevation")
+        .select(*keep, "continentCode", "continentName", "countryCode", "countryName", "airportElevation")
     )
 
 

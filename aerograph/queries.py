@@ -309,3 +309,31 @@ def graphml_release_diff(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.sources import graphml
 
     return graphml.graphml_release_diff(*_extracts(spark, folder))
+
+
+# Jobs that write files.
+def graphml_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.streaming.graphml_counts import run_stream_counts
+
+    out = output_folder(spark, "stream-counts")
+    return run_stream_counts(spark, f"{folder.rstrip('/')}/graphml_elements*.parquet", f"{out}/counts",
+                             f"{out}/checkpoint")
+
+
+def graphml_export(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.graphml_export import export_round_trip
+
+    vertices, _ = export_round_trip(_graph(spark, folder), output_folder(spark, "graphml-export"))
+    return vertices
+
+
+def graph_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.graph_tables import write_graph_tables
+
+    return write_graph_tables(_graph(spark, folder), output_folder(spark, "graph-tables"))
+
+
+def graphml_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph import job
+
+    return job.run(spark, f"{folder.rstrip('/')}/graphml_elements.parquet", output_folder(spark, "report-job"))

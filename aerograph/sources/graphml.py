@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerograph.plans import cut_lineage
-from aerograph.sources.markup import ROW_SCHEMA, read_rows
+from aerograph.sources.markup import read_rows
 
 ELEMENTS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
@@ -47,7 +47,20 @@ def read_elements(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ELEMENTS_SCHEMA).parquet(path)
 
 
-@F.pandas_udf(ROW_SCHEMA)
+# What the row reader returns for each landed row (see aerograph.sources.markup).
+ROW_TYPE = T.StructType([
+    T.StructField("ok", T.BooleanType()),
+    T.StructField("events", T.ArrayType(T.StringType())),
+    T.StructField("decl", T.BooleanType()),
+    T.StructField("decl_at_start", T.BooleanType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("data", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))),
+])
+
+
+@F.pandas_udf(ROW_TYPE)
 def _read_rows(texts: pd.Series) -> pd.DataFrame:
     return read_rows(texts)
 

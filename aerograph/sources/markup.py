@@ -39,11 +39,6 @@ _TOKEN = re.compile(
 )
 _DECL = re.compile(r"<\?xml[\s?]", re.S)
 
-ROW_SCHEMA = (
-    "ok boolean, events array<string>, decl boolean, decl_at_start boolean, kind string, "
-    "attrs map<string,string>, data array<struct<key:string,value:string>>"
-)
-
 
 def _events(text: str):
     """Outer-level events of a row and its unmatched closes and opens."""
