@@ -297,3 +297,22 @@ def graphml_release_diff(parsed: DataFrame, status: DataFrame) -> DataFrame:
         "region", "old_release", "new_release", "src", "dst",
         (F.col("new_n") - F.col("old_n")).cast("long").alias("change"),
     )
+
+
+# Reference SQL (DuckDB dialect, view ``graphml_elements``) stating what
+# late_releases returns; the test-suite compares the DataFrame with it.
+LATE_RELEASES_SQL = r"""
+WITH f AS (
+  SELECT file, min(landed_at) AS landed_at,
+         regexp_extract(file, '(region-[0-9]+)', 1) AS region,
+         regexp_extract(file, '([0-9]+\.[0-9]+)\.graphml$', 1) AS release
+  FROM graphml_elements GROUP BY file),
+k AS (SELECT *, CAST(split_part(release, '.', 1) AS INTEGER) AS ma,
+             CAST(split_part(release, '.', 2) AS INTEGER) AS mi FROM f)
+SELECT a.file, a.release, a.landed_at,
+       (SELECT b.release FROM k b WHERE b.region = a.region AND b.landed_at < a.landed_at
+        ORDER BY b.ma DESC, b.mi DESC LIMIT 1) AS newest_before
+FROM k a
+WHERE EXISTS (SELECT 1 FROM k b WHERE b.region = a.region AND b.landed_at < a.landed_at
+              AND (b.ma > a.ma OR (b.ma = a.ma AND b.mi > a.mi)))
+"""

@@ -158,3 +158,24 @@ def test_row_reader_cases():
     assert read_row("<node id='1'><data key='a'>&nbsp;</data></node>")["ok"] is False
     assert read_row("<node id='1'><data key='a'><![CDATA[a<b]]></data></node>")["data"][0]["value"] == "a<b"
     assert read_row("</graph>\n</graphml>")["events"] == ["P:graph", "P:graphml"]
+
+
+def test_late_releases(spark, extracts):
+    from aerograph.sources.graphml import LATE_RELEASES_SQL
+    from tests.compare import duck_rows
+
+    folder, _, _ = extracts
+    got = sorted((r["file"], r["release"], r["newest_before"]) for r in q.late_releases(spark, folder).collect())
+    expected = sorted((r[0], r[1], r[3]) for r in duck_rows(folder, LATE_RELEASES_SQL))
+    assert got == expected
+
+
+def test_release_catalog_counts(spark, extracts):
+    folder, rows, docs = extracts
+    cat = {r["file"]: r for r in q.graphml_release_catalog(spark, folder).collect()}
+    assert set(cat) == set(docs)
+    for f, root in docs.items():
+        assert cat[f]["complete"] == (root is not None)
+        if root is not None:
+            kinds = Counter(local(el.tag) for el in root.iter())
+            assert (cat[f]["nodes"], cat[f]["edges"]) == (kinds["node"], kinds["edge"])
