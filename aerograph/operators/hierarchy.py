@@ -177,7 +177,7 @@ def country_route_matrix(graph: PropertyGraph) -> DataFrame:
     ).agg(F.sum(F.col("o_n") * F.col("d_n")).cast("long").alias("routes"))
 
 
-# Reference SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
+# Result SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
 # the containment queries return; the test-suite compares the DataFrames with it.
 _MATCHES_SQL = """
 WITH c AS (SELECT src, dst FROM edges WHERE labelE = 'contains'),

@@ -114,7 +114,7 @@ def route_distance_check(graph: PropertyGraph, radius_miles: float = 3958.8) ->
     return m.where(bad).select("id", "src", "dst", "dist", "great_circle")
 
 
-# Reference SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
+# Result SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
 # the network summaries return; the test-suite compares the DataFrames with it.
 _ARCS_SQL = """
 WITH n AS (SELECT DISTINCT id FROM vertices WHERE labelV = 'airport'),

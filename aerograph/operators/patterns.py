@@ -83,7 +83,7 @@ def induced_subgraph_edges(graph: PropertyGraph, predicate=None) -> DataFrame:
     return graph.filter_vertices(predicate).edges
 
 
-# Reference SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
+# Result SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
 # the pattern matchers return; the test-suite compares the DataFrames with it.
 MATCH_ONE_HOP_SQL = """
 WITH a AS (SELECT id, code FROM vertices WHERE labelV = 'airport')

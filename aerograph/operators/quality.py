@@ -113,7 +113,7 @@ def coordinate_problems(graph: PropertyGraph) -> DataFrame:
     return cells.select("id", "c.column", "c.problem").where(F.col("problem").isNotNull())
 
 
-# Reference SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
+# Result SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
 # the data-quality reports return; the test-suite compares the DataFrames with it.
 LABEL_COUNTS_SQL = """
 SELECT 'vertex' AS kind, labelV AS label, COUNT(*) AS rows FROM vertices GROUP BY labelV

@@ -258,7 +258,7 @@ def destinations_per_origin(graph: PropertyGraph) -> DataFrame:
     return collect_sorted(matches, ["origin_id"], "b_code", "destinations")
 
 
-# Reference SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
+# Result SQL (DuckDB dialect, views ``vertices`` and ``edges``) stating what
 # the route queries return; the test-suite compares the DataFrames with it.
 _ROUTE_SQL_BASE = """
 WITH a AS (SELECT * FROM vertices WHERE labelV = 'airport'),

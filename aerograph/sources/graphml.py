@@ -299,7 +299,7 @@ def graphml_release_diff(parsed: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, view ``graphml_elements``) stating what
+# Result SQL (DuckDB dialect, view ``graphml_elements``) stating what
 # late_releases returns; the test-suite compares the DataFrame with it.
 LATE_RELEASES_SQL = r"""
 WITH f AS (

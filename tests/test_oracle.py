@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL, evaluated by DuckDB."""
+"""Every query with result SQL equals that SQL, evaluated by DuckDB."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from aerograph.operators import hierarchy, network, patterns, quality, routes
 from tests.conftest import data_root
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 
-# query name -> (query function, reference SQL, whether row order matters)
+# query name -> (query function, result SQL, whether row order matters)
 CASES = {
     "routes_to_hub": (q.routes_to_hub, routes.ROUTES_TO_HUB_SQL, False),
     "direct_routes": (q.direct_routes, routes.DIRECT_ROUTES_SQL, False),
@@ -55,7 +55,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_result_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     fn, sql, ordered = CASES[name]
     actual = spark_rows(fn(spark, path))
