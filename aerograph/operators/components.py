@@ -1,9 +1,10 @@
-"""Connected and strongly connected components of the route network.
+"""Connected and strongly connected components.
 
-Components are labelled by their smallest node id.  Labels spread by
-min-propagation: each round joins the arcs with the nodes whose label
-changed in the previous round and keeps the smaller label, so work shrinks
-as labels settle.  Every round is checkpointed to the shared folder.
+Components are labelled by their smallest node id.  Undirected components are
+found by contraction: each round merges every node into a neighbour, so the
+graph shrinks by a constant factor whatever its diameter.  Directed ones use
+min-propagation, where each round joins the arcs with the nodes whose label
+changed in the round before.  Every round is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
 from aerograph.operators.network import route_arcs, route_nodes
-from aerograph.plans import cut_lineage
+from aerograph.plans import cut_lineage, materialise
 
 
 def _propagate_min(labels: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -36,14 +37,60 @@ def _propagate_min(labels: DataFrame, arcs: DataFrame) -> DataFrame:
         frontier = changed
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Component of every node that occurs in ``edges`` (two columns of node ids).
+
+    Returns ``id, component``, the component being its smallest node id.
+    Edges with a null end and self-loops are ignored; repeated edges count
+    once.  Each round every node joins the neighbour (or itself) that comes
+    first in a random order; the edges are then rewritten between the
+    survivors until none is left.  Each order serves two rounds: the first
+    makes the earliest neighbour of a hub the neighbour of all the others, the
+    second merges them; a new order then keeps long chains shrinking.
+    """
+    a, b = edges.columns[:2]
+    rest = materialise(
+        edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(F.col("a") != F.col("b")).distinct(),
+        "edges",
+    )
+    if rest.isEmpty():
+        return rest.select(F.col("a").alias("id"), F.col("a").alias("component"))
+    rounds = []
+    while not rest.isEmpty():
+        order = F.lit(len(rounds) // 2)
+        both = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parent = materialise(
+            both.groupBy(F.col("a").alias("id"))
+            .agg(F.min(F.struct(F.xxhash64("b", order).alias("h"), F.col("b").alias("n"))).alias("first"))
+            .select("id", F.least("first", F.struct(F.xxhash64("id", order).alias("h"), F.col("id").alias("n")))
+                    .getField("n").alias("parent")),
+            "parents",
+        )
+        rounds.append(parent)
+        rest = materialise(
+            rest.join(parent.select(F.col("id").alias("a"), F.col("parent").alias("pa")), "a")
+            .join(parent.select(F.col("id").alias("b"), F.col("parent").alias("pb")), "b")
+            .where(F.col("pa") != F.col("pb"))
+            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(),
+            "edges",
+        )
+    labels = rounds.pop()
+    while rounds:
+        later = labels.select(F.col("id").alias("parent"), F.col("parent").alias("root"))
+        labels = rounds.pop().join(later, "parent", "left").select(
+            "id", F.coalesce("root", "parent").alias("parent")
+        )
+    labels = materialise(labels, "roots")
+    smallest = labels.groupBy("parent").agg(F.min("id").alias("component"))
+    return labels.join(smallest, "parent").select("id", "component")
+
+
 def connected_components(graph: PropertyGraph) -> DataFrame:
     """Weakly connected components: ``id, component`` (smallest id in it)."""
-    pairs = route_arcs(graph).where(F.col("src") != F.col("dst")).select("src", "dst")
-    und = cut_lineage(
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    labels = component_labels(route_arcs(graph).select("src", "dst"))
+    return route_nodes(graph).join(labels, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
     )
-    labels = route_nodes(graph).select("id", F.col("id").alias("label"))
-    return _propagate_min(labels, und).select("id", F.col("label").alias("component"))
 
 
 def strongly_connected_components(graph: PropertyGraph, trim_rounds: int = 3) -> DataFrame:
