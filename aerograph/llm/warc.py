@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerograph.plans import materialise
+
 VERSION = "WARC/1.1\r\n"
 CAPTURE_TYPES = ("response", "revisit", "resource")
 RECORD_SCHEMA = (
@@ -30,7 +32,7 @@ def find_revisits(payloads: DataFrame, id_col: str, payload_col: str) -> DataFra
     Equal payloads are found by digest; counts and smallest ids are combined
     before the shuffle, so one payload may fill any share of the table.
     """
-    rows = payloads.select(F.col(id_col).alias("id"), F.sha1(payload_col).alias("digest"))
+    rows = materialise(payloads.select(F.col(id_col).alias("id"), F.sha1(payload_col).alias("digest")), "digests")
     first = rows.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     return rows.join(first.where(F.col("n") > 1), "digest").where(F.col("id") != F.col("refers_to")).select(
         F.col("id").alias(id_col), "refers_to"
@@ -146,14 +148,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``requests`` and ``metadata`` as arrays of records.  Either side may name
     the other, and metadata may name the request instead.  Records that lead
     to no capture are nested in a row of their own without capture columns.
-    Only ids are matched; payloads move once, when the row is put together.
+    The archives are read twice: for the links and the small records, and for
+    the captures, whose payloads move once, when the row is put together.
     """
     is_capture = F.coalesce(F.col("record_type").isin(*CAPTURE_TYPES), F.lit(False))
-    named = records.select("record_id", is_capture.alias("is_capture"), F.explode("concurrent_to").alias("other"))
+    aside = materialise(records.select(
+        "record_id", "record_type", "date", "concurrent_to", is_capture.alias("is_capture"),
+        F.when(~is_capture, F.col("http_head")).alias("http_head"),
+        F.when(~is_capture, F.col("payload")).alias("payload"),
+    ), "archive-links")
+    named = aside.select("record_id", "is_capture", F.explode("concurrent_to").alias("other"))
     links = named.where(~F.col("is_capture")).select("record_id", "other").unionByName(
         named.where("is_capture").select(F.col("other").alias("record_id"), F.col("record_id").alias("other"))
     )
-    captures = records.where(is_capture).select(F.col("record_id").alias("other"), F.lit(True).alias("found"))
+    captures = aside.where("is_capture").select(F.col("record_id").alias("other"), F.lit(True).alias("found"))
     marked = links.join(captures.distinct(), "other", "left")
     direct = marked.where("found").groupBy("record_id").agg(F.min("other").alias("capture_id"))
     onward = marked.where(F.col("found").isNull()).join(
@@ -161,7 +169,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ).groupBy("record_id").agg(F.min("via").alias("via"), F.min("other").alias("other"))
     part = F.struct("record_id", "date", "http_head", "payload")
     parts = (
-        records.where(~is_capture).join(direct, "record_id", "left").join(onward, "record_id", "left")
+        aside.where(~F.col("is_capture")).join(direct, "record_id", "left").join(onward, "record_id", "left")
         .groupBy(F.coalesce("capture_id", "via", "other", "record_id").alias("capture_id")).agg(
             F.sort_array(F.collect_list(F.when(F.col("record_type") == "request", part))).alias("requests"),
             F.sort_array(F.collect_list(F.when(F.col("record_type") != "request", part))).alias("metadata"),
