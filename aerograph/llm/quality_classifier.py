@@ -50,9 +50,14 @@ def metadata_features(source: str | None, lang: str | None, n_chars: int | None)
     return row
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 30) -> np.ndarray:
-    """Weights of a ridge logistic regression, by Newton's method."""
-    w = np.zeros(x.shape[1])
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
+    """Weights of a ridge logistic regression, by Newton's method.
+
+    The penalty applies to columns brought to the same spread, so that small
+    shares weigh as much as large counts.
+    """
+    spread = np.where(x.std(0) > 0, x.std(0), 1)
+    x, w = x / spread, np.zeros(x.shape[1])
     for _ in range(steps):
         p = predict_logistic(x, w)
         step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + ridge * np.eye(len(w)),
@@ -60,7 +65,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    return w
+    return w / spread
 
 
 def predict_logistic(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -91,8 +96,10 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
 
     ``labels`` are 1, 0, or -1 for the unlabelled pool.  Each round each view
     hands the other its surest pool documents: at most ``share`` of the pool,
-    and only those whose class it gives at least ``confidence``.  Every fifth
-    labelled document is kept back to calibrate and combine the views.
+    and only those whose class it gives at least ``confidence``, by
+    probabilities calibrated on every fifth labelled document.  Those are kept
+    back from training for this and to combine the views, so a view that knows
+    little hands over nothing.
     """
     known = np.flatnonzero(labels >= 0)
     held, base, pool = known[::5], np.delete(known, np.s_[::5]), np.flatnonzero(labels < 0)
@@ -104,16 +111,21 @@ def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds:
         use = given[view] >= 0
         return fit_logistic(views[view][use], given[view][use])
 
-    for _ in range(rounds if len(pool) else 0):
+    def margin(view: int, rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(rows)), np.clip(views[view][rows] @ weights[view], -10, 10)])
+
+    both_classes = len(set(labels[held])) == 2
+    for _ in range(rounds if len(pool) and both_classes else 0):
         weights = [fit(0), fit(1)]
         for view in (0, 1):
             free = pool[given[1 - view][pool] < 0]
-            p = predict_logistic(views[view][free], weights[view])
+            calibrated = fit_logistic(margin(view, held), labels[held])
+            p = predict_logistic(margin(view, free), calibrated)
             surest = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(share * len(pool)) + 1]
             surest = surest[np.maximum(p, 1 - p)[surest] >= confidence]
             given[1 - view][free[surest]] = p[surest] > 0.5
     model = CoTrainedModel(fit(0), fit(1), np.array([0.0, 1.0, 0.0]))
-    if len(set(labels[held])) == 2:
+    if both_classes:
         model.combine = fit_logistic(model._views(text[held], metadata[held]), labels[held])
     return model
 
