@@ -98,13 +98,18 @@ def approx_elevation_quantiles(graph: PropertyGraph, accuracy: int = 10_000) ->
     """Approximate median and 90th percentile of elevation per continent code.
 
     Values are the elevations of airports under each continent containment
-    edge (NULLs dropped, repeats kept).  ``percentile_approx`` merges
+    edge (NULLs dropped, repeats kept; a continent row that repeats counts
+    once).  ``percentile_approx`` merges
     partial sketches, so a continent holding most airports costs no more
     than a small one; its rank error is at most ``1 / accuracy``.
     """
     airports = graph.airports().select(F.col("id").alias("a_id"), "elev")
-    continents = parent_edges(graph, CONTINENT, "continent")
-    vals = continents.join(airports, continents.child_id == airports.a_id).where(F.col("elev").isNotNull())
+    codes = graph.vertices.where(F.col("labelV") == CONTINENT).select(
+        F.col("id").alias("c_id"), F.col("code").alias("continentCode")
+    ).distinct()
+    edges = _contains(graph)
+    continents = edges.join(bounded_broadcast(codes), edges.src == codes.c_id)
+    vals = continents.join(airports, continents.dst == airports.a_id).where(F.col("elev").isNotNull())
     q = F.percentile_approx("elev", [0.5, 0.9], accuracy)
     return vals.groupBy("continentCode").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")
@@ -143,12 +148,12 @@ def orphan_airports(graph: PropertyGraph) -> DataFrame:
 
 
 def country_property_mismatch(graph: PropertyGraph) -> DataFrame:
-    """Airports whose ``country`` property is NULL or differs from a containing country's code."""
+    """Airports whose ``country`` property differs from a containing country's code; NULL differs from any code."""
     countries = parent_edges(graph, COUNTRY, "edge")
     airports = graph.airports().select(F.col("id").alias("airport_id"), F.col("country").alias("property_country"))
     pairs = countries.join(airports, countries.child_id == airports.airport_id)
     return pairs.where(
-        F.col("property_country").isNull() | (F.col("property_country") != F.col("edgeCode"))
+        ~F.col("property_country").eqNullSafe(F.col("edgeCode"))
     ).select("airport_id", "property_country", F.col("edgeCode").alias("edge_country")).distinct()
 
 
@@ -225,7 +230,7 @@ COUNTRY_PROPERTY_MISMATCH_SQL = """
 SELECT DISTINCT ap.id AS airport_id, ap.country AS property_country, co.code AS edge_country
 FROM edges e JOIN vertices co ON co.id = e.src AND co.labelV = 'country'
 JOIN vertices ap ON ap.id = e.dst AND ap.labelV = 'airport'
-WHERE e.labelE = 'contains' AND (ap.country IS NULL OR ap.country <> co.code)
+WHERE e.labelE = 'contains' AND ap.country IS DISTINCT FROM co.code
 """
 
 COUNTRY_ROUTE_MATRIX_SQL = """

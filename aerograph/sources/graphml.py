@@ -147,6 +147,10 @@ def file_status(parsed: DataFrame) -> DataFrame:
     return j.select("file", "landed_at", "rows", "nodes", "edges", complete.alias("complete"))
 
 
+# A decimal number with an optional exponent; no type suffixes and no hexadecimal digits.
+DECIMAL = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)$"
+
+
 def value(key: str) -> Column:
     """The text of an element's last ``data`` child with this key (NULL if none)."""
     return F.try_element_at(F.filter(F.col("data"), lambda d: d["key"] == key), F.lit(-1))["value"]
@@ -158,7 +162,7 @@ def number(text: Column, spark_type: str) -> Column:
     cast = trimmed.try_cast(spark_type)
     if spark_type in ("int", "bigint"):
         return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), cast)
-    return cast
+    return F.when(trimmed.rlike(DECIMAL), cast)
 
 
 def _elements(parsed: DataFrame, status: DataFrame, kind: str, complete_only: bool = True) -> DataFrame:
@@ -316,3 +320,10 @@ FROM k a
 WHERE EXISTS (SELECT 1 FROM k b WHERE b.region = a.region AND b.landed_at < a.landed_at
               AND (b.ma > a.ma OR (b.ma = a.ma AND b.mi > a.mi)))
 """
+
+
+def require_valid(violations: DataFrame) -> None:
+    """Strict loading: raise ``ValueError`` if there is any violation, naming the first of them."""
+    found = violations.limit(5).collect()
+    if found:
+        raise ValueError("invalid GraphML elements: " + "; ".join(str(row.asDict()) for row in found))
