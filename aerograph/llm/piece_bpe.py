@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NEVER = np.iinfo(np.int32).max
-_ROUND_CHARS = 4_000_000
-_REMEMBERED = 500_000
+_ROUND_CHARS = 1_500_000
+_REMEMBERED = 400_000
 
 
 class PieceTable:
