@@ -266,8 +266,8 @@ def _extracts(spark: SparkSession, folder: str):
 def graphml_scan_counts(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.sources import graphml
 
-    parsed, _ = _extracts(spark, folder)
-    return graphml.graphml_scan_counts(parsed)
+    elements = graphml.read_elements(spark, f"{folder.rstrip('/')}/graphml_elements.parquet")
+    return graphml.graphml_scan_counts(graphml.parsed_rows(elements, materialize=False))
 
 
 def graphml_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +316,7 @@ def graphml_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.streaming.graphml_counts import run_stream_counts
 
     out = output_folder(spark, "stream-counts")
-    return run_stream_counts(spark, f"{folder.rstrip('/')}/graphml_elements*.parquet", f"{out}/counts",
+    return run_stream_counts(spark, f"{folder.rstrip('/')}/graphml_elements.parquet*", f"{out}/counts",
                              f"{out}/checkpoint")
 
 

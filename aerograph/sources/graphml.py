@@ -1,33 +1,26 @@
-"""Landed GraphML extract files: completeness, pivots, validation and catalogue.
-
-Extract files land as rows of ``(file, seq, landed_at, text)``, one row per
-top-level line or element; a row delivered twice is one row.  Each row is
-checked and read on its own by :mod:`aerograph.sources.markup` (a pandas UDF,
-so rows stream through in Arrow batches on every executor).  A file is
-complete when its rows, joined by newlines in ``seq`` order, form one
-well-formed document.  That is decided without gathering a file's rows:
-
-* every row must be well-formed given what it opens and closes;
-* the rows that open or close elements (a handful per file: the
-  ``graphml`` and ``graph`` lines and the closing lines, or a cut-off last
-  row) are folded in ``seq`` order to check the nesting and find where the
-  root element opens and closes;
-* every other row with content outside its own elements must lie inside the
-  root, which is a min/max over ``seq`` combined map-side;
-* an XML declaration may only open the first row.
+"""GraphML extract files: reading, completeness, pivots, validation and catalogue.
+
+Extract files land as rows of ``(file, seq, landed_at, text)``, or lie in a
+folder as files.  A file is the document that its rows form when joined by
+newlines in ``seq`` order; a row delivered twice is one row.  Tags, values and
+elements may be laid out over lines in any way.
+
+Rows are shuffled by file and sorted, and each document passes through the
+standard XML parser as a stream (:mod:`aerograph.sources.markup`), so a task
+holds one element at a time however large the file is.  XML can't be read from
+the middle, so one document is one task's work; many documents share the tasks.
 
 Node ids are local to their file, so the pivoted tables carry ``file``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerograph.plans import cut_lineage
-from aerograph.sources.markup import read_rows
+from aerograph.plans import materialise
+from aerograph.sources.markup import read_documents
 
 ELEMENTS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
@@ -47,104 +40,43 @@ def read_elements(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ELEMENTS_SCHEMA).parquet(path)
 
 
-# What the row reader returns for each landed row (see aerograph.sources.markup).
-ROW_TYPE = T.StructType([
-    T.StructField("ok", T.BooleanType()),
-    T.StructField("events", T.ArrayType(T.StringType())),
-    T.StructField("decl", T.BooleanType()),
-    T.StructField("decl_at_start", T.BooleanType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("data", T.ArrayType(T.StructType([
-        T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))),
-])
+def read_graphml_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the GraphML file at ``path``, or of all files below that folder, as landed rows.
+
+    Files are split into blocks like any text; ``seq`` restores the order of
+    the lines by the block's place in the file and the line's place in the block.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("line")).alias("seq"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("text"),
+    )
 
 
-@F.pandas_udf(ROW_TYPE)
-def _read_rows(texts: pd.Series) -> pd.DataFrame:
-    return read_rows(texts)
+DATA_TYPE = "array<struct<key string, value string>>"
 
 
 def parsed_rows(elements: DataFrame, materialize: bool = True) -> DataFrame:
-    """Distinct ``(file, seq)`` rows with the reader's findings.
+    """Node and edge elements of every file, and one row of kind ``document`` per file.
 
-    Columns: file, seq, landed_at, ok, events, decl, decl_at_start, kind,
-    attrs, data.  The parsed rows are checkpointed by default, since both the
-    file checks and the element tables read them.
+    Columns: file, landed_at, seq (the element's place in the file), kind,
+    attrs, data; and for documents rows, nodes, edges, complete.  They are
+    written to the shared checkpoint folder by default, since both the file
+    checks and the element tables read them.
     """
-    rows = elements.dropDuplicates(["file", "seq"])
-    parsed = rows.select("file", "seq", "landed_at", _read_rows("text").alias("m")).select(
-        "file", "seq", "landed_at", "m.*"
-    )
-    return cut_lineage(parsed) if materialize else parsed
-
-
-def _has(events: Column, prefixes: tuple[str, ...]) -> Column:
-    return F.exists(events, lambda e: F.substring(e, 1, 2).isin(*prefixes))
-
-
-def _fold_structure(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Check the nesting of one file's opening and closing rows, in seq order."""
-    stack, roots, bad, opened, closed = [], 0, False, None, None
-    for seq, events in sorted(zip(pdf["seq"], pdf["events"]), key=lambda x: x[0]):
-        for ev in events:
-            tag, _, name = ev.partition(":")
-            if tag == "P":
-                if not stack or stack[-1] != name:
-                    bad = True
-                    break
-                stack.pop()
-                if not stack:
-                    closed = seq
-            elif tag == "O":
-                if not stack:
-                    roots += 1
-                    opened = seq if opened is None else opened
-                stack.append(name)
-            elif not stack:
-                if tag == "E":
-                    roots += 1
-                else:
-                    bad = True
-        if bad:
-            break
-    ok = (not bad) and not stack and roots == 1 and opened is not None and closed is not None
-    return pd.DataFrame({
-        "file": [pdf["file"].iloc[0]], "structure_ok": [ok],
-        "root_open": [opened if opened is not None else -1],
-        "root_close": [closed if closed is not None else -1],
-    })
+    ordered = elements.select("file", F.unix_micros("landed_at").alias("landed"), "seq", "text").repartition(
+        "file").sortWithinPartitions("file", "seq")
+    parsed = ordered.mapInArrow(read_documents, (
+        "file string, landed long, seq long, kind string, attrs struct<id string, source string, target string>, "
+        f"data {DATA_TYPE}, rows long, nodes long, edges long, complete boolean"
+    )).withColumn("landed_at", F.timestamp_micros("landed")).drop("landed")
+    return materialise(parsed, "graphml") if materialize else parsed
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
     """One row per file: file, landed_at, rows (distinct seq), nodes, edges, complete."""
-    structural = _has(F.col("events"), ("P:", "O:"))
-    outside = _has(F.col("events"), ("E:", "T"))
-    per_file = parsed.groupBy("file").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("kind") == "node").alias("nodes"),
-        F.count_if(F.col("kind") == "edge").alias("edges"),
-        F.bool_and("ok").alias("all_ok"),
-        F.min("seq").alias("first_seq"),
-        F.count_if("decl").alias("decls"),
-        F.min(F.when(F.col("decl"), F.col("seq"))).alias("decl_seq"),
-        F.bool_and(F.when(F.col("decl"), F.col("decl_at_start"))).alias("decl_at_start"),
-        F.min(F.when(outside & ~structural, F.col("seq"))).alias("min_top"),
-        F.max(F.when(outside & ~structural, F.col("seq"))).alias("max_top"),
-    )
-    folded = parsed.where(structural).select("file", "seq", "events").groupBy("file").applyInPandas(
-        _fold_structure, "file string, structure_ok boolean, root_open int, root_close int"
-    )
-    j = per_file.join(folded, "file", "left")
-    decl_ok = (F.col("decls") == 0) | (
-        (F.col("decls") == 1) & (F.col("decl_seq") == F.col("first_seq")) & F.col("decl_at_start")
-    )
-    inside = F.col("min_top").isNull() | (
-        (F.col("min_top") > F.col("root_open")) & (F.col("max_top") < F.col("root_close"))
-    )
-    complete = F.coalesce(F.col("all_ok") & F.col("structure_ok") & decl_ok & inside, F.lit(False))
-    return j.select("file", "landed_at", "rows", "nodes", "edges", complete.alias("complete"))
+    return parsed.where(F.col("kind") == "document").select("file", "landed_at", "rows", "nodes", "edges", "complete")
 
 
 # A decimal number with an optional exponent; no type suffixes and no hexadecimal digits.
@@ -229,7 +161,7 @@ def graphml_violations(parsed: DataFrame, status: DataFrame) -> DataFrame:
 
 def graphml_scan_counts(parsed: DataFrame) -> DataFrame:
     """Data children per file, element kind and key, over whole elements of every file."""
-    e = parsed.where(F.col("kind").isNotNull())
+    e = parsed.where(F.col("kind") != "document")
     return e.select("file", "kind", F.explode("data").alias("d")).groupBy(
         "file", "kind", F.col("d.key").alias("key")
     ).agg(F.count(F.lit(1)).alias("values"))

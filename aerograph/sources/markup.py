@@ -1,149 +1,133 @@
-"""Checking and reading one landed GraphML line with the standard XML parser.
-
-A landed row holds one top-level line or element of a GraphML file: the
-declaration, an opening ``graphml`` or ``graph`` line, a ``key`` line, one
-whole ``node`` or ``edge`` element, a comment or the closing lines.  Each row
-is checked on its own; whether the rows of a file form one document is then
-decided from the few rows that open or close elements (see
-:mod:`aerograph.sources.graphml`).
-
-For every row this module reports:
-
-* ``ok``: the row is well-formed markup given the elements it opens or closes;
-* ``events``: what happens at the row's outer level, in order: ``P:name``
-  closes an element opened earlier, ``O:name`` opens one left open, ``E:name``
-  is a whole element, ``T`` is text outside any element of the row;
-* ``decl`` / ``decl_at_start``: the row has an XML declaration, at its very
-  start;
-* ``kind``, ``attrs``, ``data``: for a row that is one whole ``node`` or
-  ``edge`` element, its name, attributes and ``data`` children as
-  ``(key, value)`` with entities and CDATA decoded and spaces kept.
-"""
+"""Reading GraphML documents as a stream of lines with the standard XML parser."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from itertools import batched
 from xml.parsers import expat
 
-import pandas as pd
-
-# Markup tokens: comments, CDATA, processing instructions, DOCTYPE, end tags, start tags.
-_TOKEN = re.compile(
-    r"<!--.*?-->"
-    r"|<!\[CDATA\[.*?\]\]>"
-    r"|<\?.*?\?>"
-    r"|<!DOCTYPE[^>]*>"
-    r"|</\s*(?P<end>[^\s<>/]+)\s*>"
-    r"|<(?P<start>[^\s<>/!?]+)(?:\s+[^\s=<>/]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*(?P<empty>/?)>",
-    re.S,
-)
-_DECL = re.compile(r"<\?xml[\s?]", re.S)
-
-
-def _events(text: str):
-    """Outer-level events of a row and its unmatched closes and opens."""
-    events, stack, pops = [], [], []
-    pos = 0
-    for m in _TOKEN.finditer(text):
-        if not stack and text[pos:m.start()].strip():
-            events.append("T")
-        pos = m.end()
-        end, start = m.group("end"), m.group("start")
-        if end is not None:
-            if stack:
-                if stack[-1][0] != end:
-                    return None
-                name, _ = stack.pop()
-                if not stack:
-                    events.append(f"E:{name}")
-            else:
-                pops.append(end)
-                events.append(f"P:{end}")
-        elif start is not None:
-            if m.group("empty"):
-                if not stack:
-                    events.append(f"E:{start}")
-            else:
-                stack.append((start, m.start()))
-    if not stack and text[pos:].strip():
-        events.append("T")
-    opens = [name for name, _ in stack]
-    events.extend(f"O:{name}" for name in opens)
-    return events, pops, opens
-
-
-class _Reader:
-    """Collect the attributes and data children of one element."""
-
-    def __init__(self):
-        self.depth = 0
-        self.kind = None
-        self.attrs = {}
-        self.data = []
-        self._key = None
-        self._buf = None
-
-    def start(self, name, attrs):
-        self.depth += 1
-        if self.depth == 2 and self.kind is None:
-            self.kind, self.attrs = name, dict(attrs)
-        elif self.depth == 3 and name == "data" and self.kind is not None:
-            self._key, self._buf = attrs.get("key"), []
-
-    def end(self, name):
-        if self.depth == 3 and self._buf is not None:
-            self.data.append((self._key, "".join(self._buf)))
-            self._buf = None
-        self.depth -= 1
-
-    def chars(self, text):
-        if self._buf is not None and self.depth >= 3:
-            self._buf.append(text)
-
-
-def read_row(text: str) -> dict:
-    """Check one landed row and read its element, if it is one whole element."""
-    bad = {"ok": False, "events": [], "decl": False, "decl_at_start": False,
-           "kind": None, "attrs": None, "data": None}
-    if text is None:
-        return bad
-    found = _events(text)
-    if found is None:
-        return bad
-    events, pops, opens = found
-    decl = bool(_DECL.search(text))
-    at_start = text.startswith("<?xml") and bool(_DECL.match(text))
-    body = text
-    prolog = ""
-    if at_start:
-        end = text.index("?>") + 2
-        prolog, body = text[:end], text[end:]
-    wrapped = (
-        prolog + "<_row>" + "".join(f"<{n}>" for n in reversed(pops)) + body
-        + "".join(f"</{n}>" for n in reversed(opens)) + "</_row>"
-    )
-    reader = _Reader()
-    parser = expat.ParserCreate(encoding="UTF-8")
-    parser.StartElementHandler = reader.start
-    parser.EndElementHandler = reader.end
-    parser.CharacterDataHandler = reader.chars
-    parser.buffer_text = True
-    try:
-        parser.Parse(wrapped, True)
-    except expat.ExpatError:
-        return {**bad, "events": events, "decl": decl, "decl_at_start": at_start}
-    whole = [e for e in events if e.startswith("E:")]
-    kind = None
-    if len(events) == 1 and whole and whole[0][2:] in ("node", "edge") and reader.kind == whole[0][2:]:
-        kind = reader.kind
-    return {
-        "ok": True, "events": events, "decl": decl, "decl_at_start": at_start,
-        "kind": kind,
-        "attrs": reader.attrs if kind else None,
-        "data": [{"key": k, "value": v} for k, v in reader.data] if kind else None,
-    }
-
-
-def read_rows(texts: pd.Series) -> pd.DataFrame:
-    """Vectorised form of :func:`read_row` for a pandas UDF over Arrow batches."""
-    return pd.DataFrame([read_row(t) for t in texts])
+import pyarrow as pa
+
+_SLICE = 1 << 20
+_BATCH = 5_000
+_DATA = pa.list_(pa.struct([("key", pa.string()), ("value", pa.string())]))
+_SCHEMA = pa.schema([
+    ("file", pa.string()), ("landed", pa.int64()), ("seq", pa.int64()), ("kind", pa.string()),
+    ("attrs", pa.struct([("id", pa.string()), ("source", pa.string()), ("target", pa.string())])), ("data", _DATA),
+    ("rows", pa.int64()), ("nodes", pa.int64()), ("edges", pa.int64()), ("complete", pa.bool_()),
+])
+
+
+class ElementReader:
+    """Collects the ``node`` and ``edge`` elements that close while text is fed in.
+
+    ``found`` lists them with their attributes and ``data`` children, entities
+    and CDATA decoded and spaces kept; the caller empties it.
+    """
+
+    def __init__(self, opening: str = ""):
+        self.found: list[dict] = []
+        self._path: list = []
+        self._key = self._value = None
+        self._parser = expat.ParserCreate("utf-8", "}")
+        self._parser.buffer_text = True
+        self._parser.StartElementHandler = self._start
+        self._parser.EndElementHandler = self._end
+        self._parser.CharacterDataHandler = self._characters
+        self._parser.Parse(opening, False)
+
+    def feed(self, text: str, last: bool = False) -> bool:
+        """Read the next part of the document; False if it is malformed."""
+        try:
+            self._parser.Parse(text, last)
+        except expat.ExpatError:
+            return False
+        return True
+
+    def _start(self, name: str, attrs: dict[str, str]) -> None:
+        name, element = name.rpartition("}")[2], None
+        if name in ("node", "edge"):
+            element = {"kind": name, "attrs": {a: attrs.get(a) for a in ("id", "source", "target")}, "data": []}
+        elif name == "data" and self._path and isinstance(self._path[-1], dict):
+            element, self._key = [], attrs.get("key")
+            self._value = element
+        self._path.append(element)
+
+    def _end(self, _name: str) -> None:
+        element = self._path.pop()
+        if isinstance(element, dict):
+            self.found.append(element)
+        elif element is not None:
+            self._path[-1]["data"].append({"key": self._key, "value": "".join(element)})
+            self._value = None
+
+    def _characters(self, text: str) -> None:
+        if self._value is not None:
+            self._value.append(text)
+
+
+class _Document:
+    """One file being read: its rows so far, the elements found, and whether it is well-formed."""
+
+    def __init__(self, file: str, landed: int | None):
+        self.file, self.landed, self.last_seq = file, landed, None
+        self.rows, self.counts, self.intact, self.reader = 0, {"node": 0, "edge": 0}, True, ElementReader()
+
+    def add(self, seq, text: str | None) -> Iterator[dict]:
+        if self.rows and seq == self.last_seq:
+            return
+        text = ("\n" if self.rows else "") + (text or "")
+        self.rows, self.last_seq = self.rows + 1, seq
+        for start in range(0, len(text), _SLICE):
+            fine = self.reader.feed(text[start:start + _SLICE])
+            yield from self._take()
+            if not fine:
+                # What follows cannot mend the document, but its whole elements still count.
+                self.intact, self.reader = False, ElementReader("<rest>")
+                break
+
+    def close(self) -> Iterator[dict]:
+        complete = self.reader.feed("", last=True) and self.intact
+        yield {"file": self.file, "landed": self.landed, "kind": "document", "rows": self.rows,
+               "nodes": self.counts["node"], "edges": self.counts["edge"], "complete": complete}
+
+    def _take(self) -> Iterator[dict]:
+        for element in self.reader.found:
+            self.counts[element["kind"]] += 1
+            yield {"file": self.file, "landed": self.landed, "seq": sum(self.counts.values()), **element}
+        self.reader.found.clear()
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    document = None
+    for batch in batches:
+        for file, landed, seq, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if document is None or document.file != file:
+                if document is not None:
+                    yield from document.close()
+                document = _Document(file, landed)
+            yield from document.add(seq, text)
+    if document is not None:
+        yield from document.close()
+
+
+def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements of the documents in ``batches`` of ``file, landed, seq, text``, sorted by file and seq.
+
+    Each document ends with a row of kind ``document`` that holds its counts
+    and whether it is well-formed.  Only the element being read is held.
+    """
+    for records in batched(_records(batches), _BATCH):
+        yield pa.RecordBatch.from_pylist(list(records), _SCHEMA)
+
+
+def read_single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole elements of ``file, text`` rows that hold whole elements each, in any order."""
+    for batch in batches:
+        found = []
+        for file, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            reader = ElementReader("<row>")
+            reader.feed(text or "")
+            found += [{"file": file, "kind": e["kind"], "data": e["data"]} for e in reader.found]
+        yield pa.RecordBatch.from_pylist(
+            found, pa.schema([("file", pa.string()), ("kind", pa.string()), ("data", _DATA)]))

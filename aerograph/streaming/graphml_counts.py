@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerograph.sources.graphml import ELEMENTS_SCHEMA, _read_rows, value
+from aerograph.sources.graphml import DATA_TYPE, ELEMENTS_SCHEMA, value
+from aerograph.sources.markup import read_single_rows
 
 
 def element_label_counts(rows: DataFrame) -> DataFrame:
     """Whole node and edge elements per (file, kind, label) of a stream of rows."""
-    unique = rows.dropDuplicates(["file", "seq"])
-    read = unique.select("file", "seq", _read_rows("text").alias("m")).select("file", "seq", "m.*")
-    whole = read.where(F.col("kind").isNotNull())
+    whole = rows.dropDuplicates(["file", "seq"]).select("file", "text").mapInArrow(
+        read_single_rows, f"file string, kind string, data {DATA_TYPE}")
     label = F.when(F.col("kind") == "node", value("labelV")).otherwise(value("labelE"))
     return whole.groupBy("file", "kind", label.alias("label")).agg(
         F.count(F.lit(1)).alias("elements")

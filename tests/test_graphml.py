@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from aerograph import queries as q
-from aerograph.sources.markup import read_row
+from aerograph.sources import graphml
 from tests.compare import assert_same_bag, normalise, spark_rows
 from tests.conftest import data_root
 
@@ -150,14 +150,56 @@ def test_scan_counts(spark, extracts):
     assert got == dict(expected)
 
 
-def test_row_reader_cases():
-    # Made-up rows: a cut-off element, a padded value, an undefined entity, CDATA.
-    assert read_row("  <edge id='1' source='2' target='3'>\n    <data key='")["ok"] is False
-    r = read_row("<node id='7'><data key='code'>  x  </data><data key='code'>y</data></node>")
-    assert r["kind"] == "node" and [d["value"] for d in r["data"]] == ["  x  ", "y"]
-    assert read_row("<node id='1'><data key='a'>&nbsp;</data></node>")["ok"] is False
-    assert read_row("<node id='1'><data key='a'><![CDATA[a<b]]></data></node>")["data"][0]["value"] == "a<b"
-    assert read_row("</graph>\n</graphml>")["events"] == ["P:graph", "P:graphml"]
+# One made-up document in several layouts.
+NODE = "<node id='7'><data key='code'>  x  </data><data key='code'><![CDATA[a<b]]></data><data key='lat'>1</data></node>"
+LAYOUTS = {
+    "element per line": ["<graphml><graph>", NODE, "</graph></graphml>"],
+    "tag per line": ["<?xml version='1.0'?>", "<graphml><graph>", *NODE.replace("</data><", "</data>\n<").split("\n"), "</graph>", "</graphml>"],
+    "one line": ["<?xml version='1.0'?><!DOCTYPE graphml><graphml><graph>" + NODE + "</graph></graphml>"],
+    "split attributes": ["<!DOCTYPE graphml>", "<graphml><graph>", "<!-- <node id='8'>", "</node> -->",
+                         *NODE.replace(" id=", "\n id=\n").split("\n"), "</graph></graphml>"],
+}
+
+
+def test_layouts(spark, tmp_path):
+    rows = [(name, i, None, text) for name, lines in LAYOUTS.items() for i, text in enumerate(lines)]
+    rows += rows[:3]  # delivered twice
+    for name, lines in LAYOUTS.items():
+        (tmp_path / name.replace(" ", "-")).mkdir()
+        (tmp_path / name.replace(" ", "-") / "a.graphml").write_text("\n".join(lines))
+    landed = spark.createDataFrame(rows, graphml.ELEMENTS_SCHEMA)
+    for elements in (landed, graphml.read_graphml_files(spark, str(tmp_path))):
+        parsed = graphml.parsed_rows(elements)
+        status = graphml.file_status(parsed)
+        assert {(r["nodes"], r["edges"], r["complete"]) for r in status.collect()} == {(1, 0, True)}
+        got = graphml.graphml_vertices(parsed, status).select("id", "code", "lat").collect()
+        assert [tuple(r) for r in got] == [(7, "a<b", 1.0)] * len(LAYOUTS)
+    assert {r["file"]: r["rows"] for r in graphml.file_status(graphml.parsed_rows(landed)).collect()} == {
+        name: len(lines) for name, lines in LAYOUTS.items()}
+
+
+def test_malformed_files_keep_whole_elements_apart(spark):
+    # Made-up damage: an undefined entity in one element, and a cut-off end.
+    lines = ["<graphml><graph>", NODE, "<node id='1'><data key='a'>&nbsp;</data></node>", NODE, NODE, "<node id='2'><da"]
+    rows = [("f", i, None, text) for i, text in enumerate(lines)]
+    row = graphml.file_status(graphml.parsed_rows(spark.createDataFrame(rows, graphml.ELEMENTS_SCHEMA))).first()
+    assert (row["complete"], row["nodes"], row["rows"]) == (False, 3, 6)
+
+
+def test_releases_in_any_layout(spark):
+    """Every document of the line-wise release table has the elements that a whole-document parse finds."""
+    path = os.path.join(data_root(), "sf0.01", "graphml_releases.parquet")
+    rows = pd.read_parquet(path).drop_duplicates(["file", "seq"]).sort_values(["file", "seq"])
+    expected = {}
+    for f, g in rows.groupby("file"):
+        try:
+            kinds = Counter(local(el.tag) for el in ET.fromstring("\n".join(g["text"])).iter())
+            expected[f] = (True, kinds["node"], kinds["edge"])
+        except ET.ParseError:
+            expected[f] = False
+    status = graphml.file_status(graphml.parsed_rows(graphml.read_elements(spark, path)))
+    got = {r["file"]: r["complete"] and (True, r["nodes"], r["edges"]) for r in status.collect()}
+    assert got == expected
 
 
 def test_late_releases(spark, extracts):
