@@ -1,15 +1,17 @@
-"""The batch report job: landed GraphML files in, two text reports per file out.
-
-Every landed file that is a complete document without violations is one
-graph, with ids local to the file.  The graphs of all files are processed
-together: vertex keys become ``(file, id)`` structs, so every pattern join
-stays inside its file while all files share the same joins, shuffles and
-tasks.  For each file the job writes ``<stamp>-b1.txt`` (routes) and
-``<stamp>-b2.txt`` (elevations) into that file's output folder, in UTF-16BE
-without byte-order mark, header first.  Rejected files are listed with their
-reasons.
-
-Run as ``spark-submit aerograph/job.py <elements.parquet> <output folder>``.
+"""The batch report job: GraphML documents in, two text reports per document out.
+
+Every well-formed document without violations is one graph, with ids local to
+the file.  The graphs of all files are processed together: vertex keys become
+``(file, id)`` structs, so every pattern join stays inside its file while all
+files share the same joins, shuffles and tasks.  For each file the job writes
+``<stamp>-b1.txt`` (routes) and ``<stamp>-b2.txt`` (elevations) into that
+file's output folder, in UTF-16BE without byte-order mark, header first.  A
+rejected file gets ``<stamp>-rejected.txt`` with its reasons instead.
+
+Run as ``spark-submit aerograph/job.py <input> <output folder>``.  The input is
+a GraphML file, a folder of them, or a Parquet table of landed rows.  A single
+file that is malformed or has violations fails the run.  A run that stopped is
+repeated under its own stamp, so that it replaces the reports it left.
 """
 
 from __future__ import annotations
@@ -17,55 +19,83 @@ from __future__ import annotations
 import sys
 import time
 import uuid
+from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.functions import format_array, format_label, null_text
 from aerograph.graph import PropertyGraph
 from aerograph.operators.aggregates import collect_sorted
 from aerograph.operators.hierarchy import elevation_matches
-from aerograph.operators.routes import walks_to_hubs, south_west_origin
+from aerograph.operators.routes import south_west_origin, walks_to_hubs
+from aerograph.plans import materialise
 from aerograph.reports import ELEVATION_HEADER, ROUTE_HEADER, SEP
 from aerograph.schema import DEFAULT_HUB
 from aerograph.sources import graphml
+from aerograph.sources.files import file_system, is_file
 
 STAMP_FORMAT = "%d-%m-%Y-%H%M%S"
 
 
-def file_graphs(parsed: DataFrame, status: DataFrame, violations: DataFrame):
-    """The graph of all accepted files with ``(file, id)`` keys, and the accepted files."""
-    good = status.where("complete").select("file").join(violations.select("file"), "file", "left_anti")
-    v = graphml.graphml_vertices(parsed, status).join(good, "file", "left_semi")
-    e = graphml.graphml_edges(parsed, status).join(good, "file", "left_semi")
-    vertices = v.withColumn("id", F.struct("file", "id"))
-    edges = e.withColumn("src", F.struct("file", "src")).withColumn("dst", F.struct("file", "dst"))
-    return PropertyGraph(vertices, edges), good
+@dataclass
+class LoadedFiles:
+    """Documents read and checked: elements, one status row each, and violations."""
 
+    parsed: DataFrame
+    status: DataFrame
+    violations: DataFrame
 
-def rejected_files(status: DataFrame, violations: DataFrame) -> DataFrame:
-    """Files left out of the job, with their reasons."""
-    cut = status.where("NOT complete").select("file", F.lit("not a complete document").alias("reason"))
-    bad = violations.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select(
-        "file", F.concat(F.col("n").cast("string"), F.lit(" violations")).alias("reason"))
-    return cut.unionByName(bad)
+    def accepted(self) -> DataFrame:
+        """Status rows of the well-formed files without violations."""
+        return self.status.where("complete").join(self.violations.select("file"), "file", "left_anti")
 
+    def rejected(self) -> DataFrame:
+        """``file, reason`` of the files left out: one row per reason."""
+        cut = self.status.where("NOT complete").select("file", F.lit("not a well-formed document").alias("reason"))
+        return cut.unionByName(self.violations.select("file", F.concat_ws(
+            " ", "kind", F.coalesce("element_id", F.lit("without id")), "field", "problem").alias("reason")))
 
-def report_lines(parsed: DataFrame, status: DataFrame, violations: DataFrame,
-                 hub: str = DEFAULT_HUB) -> DataFrame:
-    """Report lines of every accepted file: file, report, section, k1, k2, line.
+
+def load_files(elements: DataFrame) -> LoadedFiles:
+    """Read and check all documents, each intermediate table worked out once."""
+    parsed = graphml.parsed_rows(elements)
+    status = graphml.file_status(parsed)
+    return LoadedFiles(parsed, status, materialise(graphml.graphml_violations(parsed, status), "violations"))
+
+
+def file_graphs(parsed: DataFrame, files: DataFrame) -> PropertyGraph:
+    """The graphs of ``files``, all well-formed, as one with ``(file, id)`` keys."""
+    complete = files.select("file", F.lit(True).alias("complete"))
+    vertices = graphml.graphml_vertices(parsed, complete).withColumn("id", F.struct("file", "id"))
+    edges = graphml.graphml_edges(parsed, complete).withColumn(
+        "src", F.struct("file", F.col("src").alias("id"))).withColumn("dst", F.struct("file", F.col("dst").alias("id")))
+    return PropertyGraph(materialise(vertices, "vertices"), materialise(edges, "edges"))
+
+
+def route_lines(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
+    """``file, line``: the route report's body lines of every file."""
+    walks = walks_to_hubs(graph, [hub], max_routes=2, origin=south_west_origin())
+    return walks.select(F.col("originId.file").alias("file"), F.concat_ws(
+        SEP, null_text("originCode"), null_text("originCity"), format_array("route")).alias("line"))
+
+
+def route_report_lines(graph: PropertyGraph, files: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Route reports of ``files``, the header included: file, report, section, k1, k2, line."""
+    nothing = F.lit(None).cast("string")
+    header = files.select("file", F.lit(0).alias("section"), F.lit(ROUTE_HEADER).alias("line"))
+    body = route_lines(graph, hub).select("file", F.lit(1).alias("section"), "line")
+    return header.unionByName(body).select("file", F.lit("b1").alias("report"), "section", nothing.alias("k1"),
+                                           nothing.alias("k2"), "line")
+
+
+def report_lines(graph: PropertyGraph, files: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Report lines of every file: file, report, section, k1, k2, line.
 
     ``section`` 0 is the header; body lines sort by ``k1, k2`` within a file
     (route bodies have no order).
     """
-    graph, good = file_graphs(parsed, status, violations)
-    walks = walks_to_hubs(graph, [hub], max_routes=2, origin=south_west_origin())
-    routes = walks.select(
-        F.col("originId.file").alias("file"), F.lit("b1").alias("report"), F.lit(1).alias("section"),
-        F.lit(None).cast("string").alias("k1"), F.lit(None).cast("string").alias("k2"),
-        F.concat_ws(SEP, null_text("originCode"), null_text("originCity"), format_array("route")).alias("line"),
-    )
     keys = ["file", "continentCode", "continentName", "countryCode", "countryName"]
     groups = collect_sorted(elevation_matches(graph, keep=("file",)), keys, "airportElevation", "airportElevations")
     elevations = groups.select(
@@ -74,18 +104,14 @@ def report_lines(parsed: DataFrame, status: DataFrame, violations: DataFrame,
         F.concat_ws(SEP, format_label("continentCode", "continentName"),
                     format_label("countryCode", "countryCode"), format_array("airportElevations")).alias("line"),
     )
-    headers = good.select("file", F.explode(F.array(
-        F.struct(F.lit("b1").alias("report"), F.lit(ROUTE_HEADER).alias("line")),
-        F.struct(F.lit("b2").alias("report"), F.lit(ELEVATION_HEADER).alias("line")),
-    )).alias("h")).select(
-        "file", "h.report", F.lit(0).alias("section"), F.lit(None).cast("string").alias("k1"),
-        F.lit(None).cast("string").alias("k2"), "h.line",
-    )
-    return headers.unionByName(routes).unionByName(elevations)
+    nothing = F.lit(None).cast("string")
+    header = files.select("file", F.lit("b2").alias("report"), F.lit(0).alias("section"), nothing.alias("k1"),
+                          nothing.alias("k2"), F.lit(ELEVATION_HEADER).alias("line"))
+    return route_report_lines(graph, files, hub).unionByName(header).unionByName(elevations)
 
 
 def write_reports(lines: DataFrame, output: str, stamp: str) -> None:
-    """Write each file's two reports as ``<output>/<file without .graphml>/<stamp>-<report>.txt``.
+    """Write each file's reports as ``<output>/<file without .graphml>/<stamp>-<report>.txt``.
 
     All reports are written by one partitioned write (a task per file and
     report, lines sorted within it), then each part file is moved to its
@@ -107,8 +133,7 @@ def write_reports(lines: DataFrame, output: str, stamp: str) -> None:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path
-    base = hpath(staging)
-    fs = base.getFileSystem(conf)
+    fs, base = file_system(spark, staging)
     opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     for fdir in fs.listStatus(base):
@@ -126,22 +151,82 @@ def write_reports(lines: DataFrame, output: str, stamp: str) -> None:
     fs.delete(base, True)
 
 
-def run(spark: SparkSession, elements_path: str, output: str, stamp: str | None = None,
-        hub: str = DEFAULT_HUB) -> DataFrame:
-    """Run the whole job; returns the lines written as ``file, report, line``.
+def run_stamp(spark: SparkSession, output: str) -> str:
+    """The stamp of the run that stopped before its end in ``output``, or else a new one.
 
-    ``stamp`` defaults to the job's start time; pass the earlier stamp to make
-    a rerun after a stop overwrite the same report files.
+    A run notes its stamp in an empty file ``_started-<stamp>`` and its end in
+    ``_finished-<stamp>``.
     """
-    stamp = stamp or time.strftime(STAMP_FORMAT, time.localtime())
-    parsed = graphml.parsed_rows(graphml.read_elements(spark, elements_path))
-    status = graphml.file_status(parsed)
-    violations = graphml.graphml_violations(parsed, status)
-    lines = report_lines(parsed, status, violations, hub)
-    write_reports(lines, output, stamp)
+    fs, root = file_system(spark, output)
+    fs.mkdirs(root)
+    names = {status.getPath().getName() for status in fs.listStatus(root)}
+    stopped = sorted(n[len("_started-"):] for n in names
+                     if n.startswith("_started-") and n.replace("started", "finished") not in names)
+    stamp = stopped[-1] if stopped else time.strftime(STAMP_FORMAT, time.localtime())
+    _note(spark, output, f"_started-{stamp}")
+    return stamp
+
+
+def _note(spark: SparkSession, output: str, name: str) -> None:
+    fs, path = file_system(spark, f"{output.rstrip('/')}/{name}")
+    fs.create(path, True).close()
+
+
+def write_all(files: LoadedFiles, output: str, stamp: str | None = None, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Write the reports of all accepted files and the reasons of the others.
+
+    Returns the report lines as ``file, report, line``.  ``stamp`` defaults to
+    :func:`run_stamp`.
+    """
+    spark = files.parsed.sparkSession
+    stamp = stamp or run_stamp(spark, output)
+    accepted = materialise(files.accepted(), "accepted")
+    lines = materialise(report_lines(file_graphs(files.parsed, accepted), accepted, hub), "report-lines")
+    nothing = F.lit(None).cast("string")
+    reasons = files.rejected().select("file", F.lit("rejected").alias("report"), F.lit(1).alias("section"),
+                                      F.col("reason").alias("k1"), nothing.alias("k2"), F.col("reason").alias("line"))
+    write_reports(lines.unionByName(reasons), output, stamp)
+    _note(spark, output, f"_finished-{stamp}")
     return lines.select("file", "report", "line")
 
 
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """Landed rows from a Parquet table (its name ends in ``.parquet``), a GraphML file or a folder of them."""
+    if path.rstrip("/").endswith(".parquet"):
+        return graphml.read_elements(spark, path)
+    return graphml.read_graphml_files(spark, path)
+
+
+def run(spark: SparkSession, path: str, output: str, stamp: str | None = None, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Run the whole job; returns the lines written as ``file, report, line``.
+
+    Raises ``ValueError`` before any query if ``path`` is a single GraphML file
+    that is malformed or has violations.
+    """
+    files = load_files(read_input(spark, path))
+    if not path.endswith(".parquet") and is_file(spark, path):
+        reasons = [row["reason"] for row in files.rejected().limit(5).collect()]
+        if reasons:
+            raise ValueError(f"{path}: {'; '.join(reasons)}")
+    return write_all(files, output, stamp, hub)
+
+
+def summarise(files: LoadedFiles, lines: DataFrame) -> DataFrame:
+    """One row per document: whether it was loaded, and the sizes of its graph and reports.
+
+    ``status`` is ``malformed``, ``invalid`` (it has violations) or ``loaded``;
+    the counts are null unless loaded.
+    """
+    bad = files.violations.select("file").distinct().withColumn("bad", F.lit(True))
+    bodies = lines.groupBy("file").agg((F.count_if(F.col("report") == "b1") - 1).alias("itineraries"),
+                                       (F.count_if(F.col("report") == "b2") - 1).alias("groups"))
+    status = F.when(~F.col("complete"), "malformed").when(F.col("bad"), "invalid").otherwise("loaded")
+    loaded = F.col("status") == "loaded"
+    return files.status.join(bad, "file", "left").withColumn("status", status).join(bodies, "file", "left").select(
+        "file", "status", F.when(loaded, F.col("nodes")).alias("vertices"), F.when(loaded, F.col("edges")).alias("edges"),
+        "itineraries", "groups")
+
+
 def main(argv: list[str]) -> None:
     spark = SparkSession.builder.appName("aerograph-report-job").getOrCreate()
     run(spark, argv[1], argv[2])

@@ -1,7 +1,7 @@
 """Every query as a function of ``(spark, folder)``.
 
-``folder`` holds the Parquet tables ``vertices``, ``edges`` and
-``graphml_elements``; each function reads what it needs and returns a lazy
+``folder`` holds the Parquet tables ``vertices``, ``edges``,
+``graphml_elements`` and ``graphml_releases``; each function reads what it needs and returns a lazy
 DataFrame.  Queries that also write files put them under the session's
 shared checkpoint folder (``spark.checkpoint.dir``), in a new sub-folder per
 call.
@@ -244,9 +244,9 @@ def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_communities(spark: SparkSession, folder: str) -> DataFrame:
-    from aerograph.operators import ranking
+    from aerograph.operators import communities
 
-    return ranking.route_communities(_graph(spark, folder))
+    return communities.route_communities(_graph(spark, folder))
 
 
 def route_distance_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,6 +311,35 @@ def graphml_release_diff(spark: SparkSession, folder: str) -> DataFrame:
     return graphml.graphml_release_diff(*_extracts(spark, folder))
 
 
+def _all_extracts(spark: SparkSession, folder: str):
+    """Elements and status of the extract files of both landing tables."""
+    from aerograph.sources import graphml
+
+    tables = [graphml.read_elements(spark, f"{folder.rstrip('/')}/{name}.parquet")
+              for name in ("graphml_elements", "graphml_releases")]
+    parsed = graphml.parsed_rows(tables[0].unionByName(tables[1]))
+    return parsed, graphml.file_status(parsed)
+
+
+def latest_release_graph(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph import releases
+
+    return releases.graph_rows(releases.latest_release_graph(*_all_extracts(spark, folder)))
+
+
+def route_report_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of the route report from release to release; each report is also written, header first."""
+    from aerograph import releases
+
+    return releases.route_report_changes(*_all_extracts(spark, folder), output_folder(spark, "release-reports"))
+
+
+def hub_reachability_delta(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph import releases
+
+    return releases.hub_reachability_changes(*_all_extracts(spark, folder))
+
+
 # Jobs that write files.
 def graphml_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.streaming.graphml_counts import run_stream_counts

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerograph.plans import materialise
+from aerograph.sources.files import file_system, is_file
 from aerograph.sources.markup import read_documents
 
 ELEMENTS_SCHEMA = T.StructType([
@@ -43,12 +44,14 @@ def read_elements(spark: SparkSession, path: str) -> DataFrame:
 def read_graphml_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the GraphML file at ``path``, or of all files below that folder, as landed rows.
 
-    Files are split into blocks like any text; ``seq`` restores the order of
+    ``file`` is the path below the folder.  Files are split into blocks like any text; ``seq`` restores the order of
     the lines by the block's place in the file and the line's place in the block.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    _, root = file_system(spark, path)
+    folder = (root.getParent() if is_file(spark, path) else root).toUri().getRawPath()
     return lines.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.substring_index("_metadata.file_path", f"{folder.rstrip('/')}/", -1).alias("file"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("line")).alias("seq"),
         F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("text"),
     )

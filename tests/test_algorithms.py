@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pandas as pd
 import pytest
 
 from aerograph import queries as q
-from aerograph.graph import read_graph_folder
-from aerograph.operators import distance_model
+from aerograph.graph import PropertyGraph, read_graph_folder
+from aerograph.operators import communities, distance_model, network
 from tests.conftest import data_root
 
 
@@ -167,14 +167,35 @@ def test_triangle_count(spark, folder):
     assert got == expected
 
 
-def test_communities_cover_every_node(spark, folder):
-    nodes, _, _ = _network(folder)
-    rows = q.route_communities(spark, folder).collect()
-    assert {r["id"] for r in rows} == nodes
-    sizes = defaultdict(int)
-    for r in rows:
-        sizes[r["community"]] += 1
-    assert all(sizes[r["community"]] == r["members"] for r in rows)
+def _modularity(arcs, community):
+    """Share of arcs inside communities beyond what the nodes' degrees would bring about."""
+    inside, degree = 0, Counter()
+    for a, b in arcs:
+        inside += community[a] == community[b]
+        degree[community[a]] += 1
+        degree[community[b]] += 1
+    return inside / len(arcs) - sum((d / (2 * len(arcs))) ** 2 for d in degree.values())
+
+
+def test_communities_are_denser_than_chance(spark, sf_small):
+    graph = read_graph_folder(spark, sf_small)
+    rows = communities.route_communities(graph).collect()
+    community = {r["id"]: r["community"] for r in rows}
+    assert len(rows) == len(community) == network.route_nodes(graph).count()
+    sizes = Counter(community.values())
+    assert all(r["members"] == sizes[r["community"]] for r in rows) and len(sizes) > 1
+    arcs = [(r["src"], r["dst"]) for r in network.route_arcs(graph).where("src != dst").collect()]
+    assert _modularity(arcs, community) > 0.15  # one community for all has 0
+
+
+def test_two_groups_joined_by_one_route(spark):
+    # Made-up airports: 1 to 5 and 11 to 15 are linked among themselves, 20 has no routes.
+    groups = [range(1, 6), range(11, 16)]
+    arcs = [(a, b) for g in groups for a in g for b in g if a < b] + [(5, 11)]
+    vertices = spark.createDataFrame([(i, "airport") for g in [*groups, [20]] for i in g], "id long, labelV string")
+    edges = spark.createDataFrame([(0, a, b, 1, "route") for a, b in arcs], "id long, src long, dst long, dist int, labelE string")
+    got = {(r["id"], r["community"], r["members"]) for r in communities.route_communities(PropertyGraph(vertices, edges)).collect()}
+    assert got == {(i, min(g), 5) for g in groups for i in g} | {(20, 20, 1)}
 
 
 def test_distance_model_holdout(spark, folder):

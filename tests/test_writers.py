@@ -153,5 +153,27 @@ def test_report_job(spark):
     ])
     b1 = open(f"{out}/extracts/region-0000001/good-1.00/01-02-2025-030405-b1.txt", "rb").read()
     assert b1 == "CODE\t ORIGIN\t ROUTE\nAAA\t Älby\t [AAA,SEA]\n".encode("utf-16-be")
-    assert not os.path.exists(f"{out}/extracts/region-0000001/cut-1.00")
-    assert normalise(1.0) == 1.0
+    def reasons(name):
+        return open(f"{out}/extracts/region-0000001/{name}-1.00/01-02-2025-030405-rejected.txt", "rb").read().decode("utf-16-be")
+
+    assert reasons("cut") == "not a well-formed document\n"
+    assert reasons("violating") == "node x id invalid\nnode x labelV missing\n"
+
+
+def test_report_job_on_files(spark, tmp_path):
+    good, bad = tmp_path / "in" / "good.graphml", tmp_path / "in" / "deep" / "bad.graphml"
+    bad.parent.mkdir(parents=True)
+    good.write_text("\n".join(GOOD))
+    bad.write_text("\n".join(GOOD[:5]))
+    out = str(tmp_path / "out")
+    with pytest.raises(ValueError, match="not a well-formed document"):
+        job.run(spark, str(bad), out)
+    assert not os.path.exists(out)
+    # A run that stopped early left only its note; the next one takes over its stamp.
+    os.makedirs(out)
+    open(f"{out}/_started-01-02-2025-030405", "w").close()
+    job.run(spark, str(tmp_path / "in"), out)
+    assert sorted(os.listdir(f"{out}/good")) == [".01-02-2025-030405-b1.txt.crc", ".01-02-2025-030405-b2.txt.crc",
+                                                 "01-02-2025-030405-b1.txt", "01-02-2025-030405-b2.txt"]
+    assert os.path.exists(f"{out}/deep/bad/01-02-2025-030405-rejected.txt")
+    assert job.run_stamp(spark, out) != "01-02-2025-030405"
