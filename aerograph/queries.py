@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.graph import read_graph_folder
 from aerograph.operators import hierarchy, network, patterns, quality, routes
-from aerograph.plans import checkpoint_dir
+from aerograph.plans import checkpoint_dir, materialise
 
 
 def _graph(spark: SparkSession, folder: str):
@@ -193,7 +193,7 @@ def coordinate_problems(spark: SparkSession, folder: str) -> DataFrame:
 def route_report(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph import reports
 
-    lines = reports.route_report_lines(routes.routes_to_hub(_graph(spark, folder)))
+    lines = materialise(reports.route_report_lines(routes.routes_to_hub(_graph(spark, folder))), "route-lines")
     reports.write_report(lines, output_folder(spark, "route-report") + ".txt")
     return lines.select("line")
 
@@ -201,7 +201,7 @@ def route_report(spark: SparkSession, folder: str) -> DataFrame:
 def elevation_report(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph import reports
 
-    lines = reports.elevation_report_lines(hierarchy.elevations_by_country(_graph(spark, folder)))
+    lines = materialise(reports.elevation_report_lines(hierarchy.elevations_by_country(_graph(spark, folder))), "elevation-lines")
     reports.write_report(lines, output_folder(spark, "elevation-report") + ".txt")
     return lines
 

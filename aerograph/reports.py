@@ -13,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.functions import format_array, format_label, null_text
-from aerograph.graph import PropertyGraph
-from aerograph.operators.hierarchy import elevations_by_country
-from aerograph.operators.routes import routes_to_hub
-from aerograph.plans import with_line_numbers
+from aerograph.plans import cut_lineage, with_line_numbers
 
 SEP = "\t "
 ROUTE_HEADER = SEP.join(["CODE", "ORIGIN", "ROUTE"])
@@ -44,11 +41,6 @@ def route_report_lines(itineraries: DataFrame) -> DataFrame:
     return _header(itineraries.sparkSession, ROUTE_HEADER).unionByName(body)
 
 
-def route_report(graph: PropertyGraph) -> DataFrame:
-    """The lines of the route report over :func:`routes_to_hub`, header first."""
-    return route_report_lines(routes_to_hub(graph)).select("line")
-
-
 def elevation_report_lines(groups: DataFrame, country_label: str = "code") -> DataFrame:
     """The elevation report as ``(line_no, line)``; line 0 is the header.
 
@@ -69,25 +61,20 @@ def elevation_report_lines(groups: DataFrame, country_label: str = "code") -> Da
     return _header(groups.sparkSession, ELEVATION_HEADER).unionByName(numbered)
 
 
-def elevation_report(graph: PropertyGraph, country_label: str = "code") -> DataFrame:
-    """The lines of the elevation report over :func:`elevations_by_country`."""
-    return elevation_report_lines(elevations_by_country(graph), country_label)
-
-
 def write_report(lines: DataFrame, path: str, encoding: str = "UTF-8",
                  single_file: bool = True) -> None:
     """Write ``(line_no, line)`` rows as text in ``line_no`` order, overwriting.
 
-    With ``single_file`` the sorted rows are written by one writer task and the
-    part file is renamed to ``path``; otherwise ``path`` is a folder of part
+    With ``single_file`` many tasks sort the rows, lines of equal number in any
+    order; one task then copies them into a file, which is renamed to ``path``.  Otherwise ``path`` is a folder of part
     files whose names follow the order.  UTF-8 uses the text writer; other
     encodings (such as UTF-16BE, without byte-order mark) use the CSV writer
     on the single column with quoting and escaping switched off.
     """
     spark = lines.sparkSession
-    ordered = lines.orderBy("line_no").select("line")
+    ordered = lines.orderBy("line_no", F.xxhash64("line")).select("line")
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = cut_lineage(ordered).coalesce(1)
     target = f"{path}.parts-{uuid.uuid4().hex}" if single_file else path
     if encoding.upper().replace("-", "") == "UTF8":
         ordered.write.mode("overwrite").text(target)

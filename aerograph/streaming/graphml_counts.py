@@ -6,7 +6,8 @@ same Arrow-batched helper as the batch pipeline, and keeps a running count
 per ``(file, kind, label)``.  Every micro-batch rewrites the complete counts
 table, and the checkpoint in the shared folder makes a restart resume from
 the last committed batch, so rows are neither lost nor counted twice.  No
-watermark drops anything: files that land late count like any other.
+watermark drops anything: files that land late count like any other.  The keys
+seen so far therefore grow with the table; RocksDB keeps them on disk.
 """
 
 from __future__ import annotations
@@ -46,12 +47,18 @@ def run_stream_counts(spark: SparkSession, source_glob: str, output_path: str,
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (
+            counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint_path)
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.parquet(output_path)

@@ -17,6 +17,8 @@ from aerograph.graph_tables import write_graph_tables
 from aerograph.graphml_export import export_round_trip
 from aerograph.operators.hierarchy import ELEVATIONS_BY_COUNTRY_SQL
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
+from aerograph.sources import graphml
+from aerograph.streaming.graphml_counts import run_stream_counts
 from tests.compare import assert_same_bag, duck_rows, normalise, spark_rows
 from tests.conftest import data_root
 
@@ -82,6 +84,18 @@ def test_stream_counts(spark, odd):
     assert got == dict(expected)
 
 
+def test_stream_counts_resume(spark, tmp_path):
+    """Rows that arrive again after a restart count once, and earlier counts stay."""
+    node = "<node id='1'><data key='labelV'>airport</data></node>"
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    when = datetime.datetime(2025, 1, 1)
+    for seqs in ([0, 1], [1, 2, 2]):
+        rows = [("f", i, when, node) for i in seqs]
+        spark.createDataFrame(rows, graphml.ELEMENTS_SCHEMA).write.mode("append").parquet(landed)
+        counts = run_stream_counts(spark, landed, f"{out}/counts", f"{out}/checkpoint").collect()
+        assert [tuple(r) for r in counts] == [("f", "node", "airport", max(seqs) + 1)]
+
+
 def test_elevation_report_lines(spark, odd):
     lines = {r["line_no"]: r["line"] for r in q.elevation_report(spark, odd).collect()}
     groups = duck_rows(odd, ELEVATIONS_BY_COUNTRY_SQL)
