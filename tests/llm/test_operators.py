@@ -23,7 +23,7 @@ from aerograph.llm import warc
 from aerograph.llm.embedding_dedup import link_embeddings
 from aerograph.llm.language_id import identify_languages
 from aerograph.llm.license_scan import scan_licenses
-from aerograph.llm.line_dedup import remove_duplicate_lines
+from aerograph.llm.line_dedup import candidate_pairs, remove_duplicate_lines
 from aerograph.llm.packing import pack_documents
 from aerograph.llm.piece_bpe import PieceEncoder, PieceTable, piece_digests
 from aerograph.llm.quality_classifier import classify_quality, drop_low_quality
@@ -159,6 +159,22 @@ def test_similar_lines_go_but_the_first(spark):
     assert rows[0].n_removed == 0 and rows[0].kept == "x" and rows[2].text in ("\nyes", texts[2])
 
 
+@pytest.mark.parametrize("short", [1000, 3])
+def test_candidate_lines_match_all_pairs(spark, short):
+    """Also with lists so short that they are split with every deal of the bits."""
+    rng = random.Random(8)
+    base = [rng.getrandbits(63) for _ in range(20)]
+    prints = sorted({b ^ sum(1 << bit for bit in rng.sample(range(63), rng.randrange(5))) for b in base for _ in range(20)})
+    want = {(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= 3}
+    found = candidate_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), short=short).collect()
+    assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_rows_of_a_table_are_not_alike(spark):
+    texts = ["\n".join(f"{w} | {w[::-1]} | {i}{w} | x{i} | {w}{i} |" for i, w in enumerate(WORDS))]
+    assert remove_duplicate_lines(_docs(spark, texts)).first().n_removed == 0
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 64))
