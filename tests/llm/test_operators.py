@@ -23,7 +23,7 @@ from aerograph.llm import warc
 from aerograph.llm.embedding_dedup import link_embeddings
 from aerograph.llm.language_id import identify_languages
 from aerograph.llm.license_scan import scan_licenses
-from aerograph.llm.line_dedup import candidate_pairs, remove_duplicate_lines
+from aerograph.llm.line_dedup import remove_duplicate_lines
 from aerograph.llm.packing import pack_documents
 from aerograph.llm.piece_bpe import PieceEncoder, PieceTable, piece_digests
 from aerograph.llm.quality_classifier import classify_quality, drop_low_quality
@@ -159,15 +159,41 @@ def test_similar_lines_go_but_the_first(spark):
     assert rows[0].n_removed == 0 and rows[0].kept == "x" and rows[2].text in ("\nyes", texts[2])
 
 
-@pytest.mark.parametrize("short", [1000, 3])
-def test_candidate_lines_match_all_pairs(spark, short):
-    """Also with lists so short that they are split with every deal of the bits."""
+def _removed(texts, tokens=str.split):
+    """Numbers of the one-line texts that are connected to an earlier one, by brute force over all pairs."""
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    words, group = [tokens(t.lower()) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        longer = max(len(words[a]), len(words[b]))
+        if longer - min(len(words[a]), len(words[b])) <= longer // 5 and distance(words[a], words[b]) <= longer // 5:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    return {i for i, g in enumerate(group) if g != i}
+
+
+def test_edited_lines_match_all_pairs(spark):
+    """Lines of every length with up to a quarter of their words replaced, dropped, added or swapped."""
     rng = random.Random(8)
-    base = [rng.getrandbits(63) for _ in range(20)]
-    prints = sorted({b ^ sum(1 << bit for bit in rng.sample(range(63), rng.randrange(5))) for b in base for _ in range(20)})
-    want = {(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= 3}
-    found = candidate_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), short=short).collect()
-    assert len(found) == len(want) and {tuple(r) for r in found} == want
+    texts = []
+    for n in [*range(3, 26), 31, 40, 55]:
+        line = _prose(n, n).split()
+        for edits in range(n // 4 + 2):
+            other = list(line)
+            for _ in range(edits):
+                at = rng.randrange(len(other))
+                other[at:at + rng.choice([0, 1, 1])] = rng.choice([[], [f"new{rng.random()}"], [other[at - 1]]])
+                other = other or ["x"]
+            texts.append(" ".join(other))
+    rng.shuffle(texts)
+    rows = remove_duplicate_lines(_docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.n_removed} == _removed(texts)
 
 
 def test_rows_of_a_table_are_not_alike(spark):
