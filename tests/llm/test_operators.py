@@ -196,6 +196,14 @@ def test_edited_lines_match_all_pairs(spark):
     assert {r.doc_id for r in rows if r.n_removed} == _removed(texts)
 
 
+def test_short_and_unspaced_lines_have_copies(spark):
+    chinese = "我们在河边的石头上看见一只白色的鸟它飞过了山谷"
+    texts = ["}", " }", "Read more", "read\tMORE", "a\tb\tc\td\te\tf", "a b c d e f", chinese, chinese.replace("白", "黑"),
+             chinese[::-1], "", " ", "Read less"]
+    rows = remove_duplicate_lines(_docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.n_removed} == {1, 3, 5, 7}
+
+
 def test_rows_of_a_table_are_not_alike(spark):
     texts = ["\n".join(f"{w} | {w[::-1]} | {i}{w} | x{i} | {w}{i} |" for i, w in enumerate(WORDS))]
     assert remove_duplicate_lines(_docs(spark, texts)).first().n_removed == 0
