@@ -204,6 +204,18 @@ def test_short_and_unspaced_lines_have_copies(spark):
     assert {r.doc_id for r in rows if r.n_removed} == {1, 3, 5, 7}
 
 
+def test_lines_of_the_same_words_in_other_orders(spark):
+    """Blocks of the same words swapped about: each pair is alike, different pairs are not."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(30)]
+    texts = []
+    for _ in range(6):
+        rng.shuffle(words)
+        texts += [" ".join(words), " ".join([words[1], words[0], *words[2:]])]
+    rows = remove_duplicate_lines(_docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows if r.n_removed} == _removed(texts) == {1, 3, 5, 7, 9, 11}
+
+
 def test_rows_of_a_table_are_not_alike(spark):
     texts = ["\n".join(f"{w} | {w[::-1]} | {i}{w} | x{i} | {w}{i} |" for i, w in enumerate(WORDS))]
     assert remove_duplicate_lines(_docs(spark, texts)).first().n_removed == 0
