@@ -92,13 +92,12 @@ def lattice_cells(rows: np.ndarray) -> np.ndarray:
 
 
 def _meeting_cell(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest cell where two rows meet, for arrays of pairs: one's own cell that the other looks into."""
+    """Smallest cell that both rows list, as their own or as a neighbour, for arrays of pairs."""
     none = np.iinfo(np.int64).max
     lowest = np.full(len(a), none)
     for table in range(TABLES):
-        for x, y in ((a, b), (b, a)):
-            own = x[:, table, 0]
-            meets = (y[:, table, :] == own[:, None]).any(1)
+        for own in a[:, table].T:
+            meets = (b[:, table] == own[:, None]).any(1)
             lowest = np.minimum(lowest, np.where(meets, own, none))
     return lowest
 
@@ -156,8 +155,8 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Returns ``id_col, n_links, component_id, kept``: how many other vectors
     are linked directly, the smallest id reachable by links, and whether that
-    is the row's own.  Vectors meet if one lies in a lattice cell that the
-    other holds or looks into; every meeting is verified in double precision.
+    is the row's own.  Vectors meet in every lattice cell that
+    both lie in or look into; every meeting is verified in double precision.
     Equal vectors are one node with a weight, so copies cost nothing; links
     are counted in the tasks and only a tree of them is kept.  Vectors that
     are null, empty, zero or hold null or non-finite components link with

@@ -237,6 +237,21 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[len(rows) + i].n_links == 0 and found[len(rows) + i].kept for i in range(len(odd)))
 
 
+def test_every_embedding_link_is_counted(spark):
+    """Pairs at a cosine just above the limit: whoever shares a component has a link."""
+    rng = np.random.default_rng(6)
+    a, b = rng.normal(size=(2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    rows = np.stack([a, 0.902 * a + np.sqrt(1 - 0.902**2) * b], 1).reshape(-1, 64)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in link_embeddings(vectors).collect()}
+    together = [found[i + 1].component_id == i for i in range(0, len(rows), 2)]
+    assert sum(together) > 1000
+    assert [found[i].n_links for i in range(len(rows))] == [int(x) for x in together for _ in range(2)]
+
+
 def test_archives_come_back_as_captures(spark, tmp_path):
     payload = b"<p>WARC/1.1\r\n\xff\x00\r\n\r\nend"
     ids = ["<urn:a>", "<urn:q>", "<urn:m>", "<urn:lost>"]
