@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerograph.llm.line_dedup import without_lines
 from aerograph.plans import bounded_broadcast, materialise
 
 BLANK = r"[\x20\x09-\x0D]+"
@@ -49,16 +50,19 @@ def _line_keys(text: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
 
 
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
+
+
 def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.2,
-                   min_docs: int = 20) -> DataFrame:
-    """Lines that stand in too many documents of one host: ``host, frequent`` (hashes).
+                   min_docs: int = 20, max_docs: int = 30) -> DataFrame:
+    """Lines that stand in too many documents of one host: ``host, line`` (a hash).
 
     A line is frequent if it occurs in at least ``min_docs`` documents of its
-    host and in more than ``max_share`` of them.  A host has therefore no more
-    than ``1 / max_share`` times the lines of its average document here,
-    whatever its size.  Counts are combined before they are shuffled.
+    host and in more than ``max_share`` of them, or in more than ``max_docs``
+    however large the host is.  Counts are combined before they are shuffled.
     """
-    host = F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
+    host = _host(host_col)
     sizes = docs.groupBy(host).agg(F.count(F.lit(1)).alias("docs"))
     empty = F.xxhash64(F.lit(""))
     per_line = (
@@ -66,38 +70,43 @@ def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "sou
         .where(F.col("line") != empty)
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
     )
-    return per_line.join(sizes, "host").where(F.col("n") > max_share * F.col("docs")).groupBy("host").agg(
-        F.collect_list("line").alias("frequent")
-    )
+    return per_line.join(bounded_broadcast(sizes), "host").where(
+        (F.col("n") > max_share * F.col("docs")) | (F.col("n") > max_docs)).select("host", "line")
+
+
+def _frequent_places(docs: DataFrame, frequent: DataFrame, text_col: str, host_col: str) -> DataFrame:
+    """``host, text_a, text_b, gone``: where the frequent lines stand, per host and text (two hashes)."""
+    lines = docs.select(_host(host_col), *_text_keys(text_col), F.posexplode(_line_keys(F.col(text_col))).alias("at", "line"))
+    return lines.join(bounded_broadcast(frequent), ["host", "line"]).groupBy("host", "text_a", "text_b").agg(
+        F.sort_array(F.collect_set("at")).alias("gone"))
 
 
-def _judged(docs: DataFrame, text_col: str, host_col: str, max_share: float, min_docs: int, min_words: int,
-            max_repeated: float, max_lost: float) -> DataFrame:
+def _text_keys(text_col: str) -> list[Column]:
+    return [F.xxhash64(text_col).alias("text_a"), F.hash(text_col).alias("text_b")]
+
+
+def _judged(docs: DataFrame, text_col: str, host_col: str, max_share: float, min_docs: int, max_docs: int,
+            min_words: int, max_repeated: float, max_lost: float) -> DataFrame:
     """Every document as the struct ``row`` beside its measures, cleaned text and verdict."""
-    frequent = materialise(frequent_lines(docs, text_col, host_col, max_share, min_docs), "frequent-lines")
+    frequent = materialise(frequent_lines(docs, text_col, host_col, max_share, min_docs, max_docs), "frequent-lines")
+    places = materialise(_frequent_places(docs, frequent, text_col, host_col), "frequent-places")
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = docs.select(
         F.struct("*").alias("row"), F.col(text_col).alias("text"), _words(text).alias("words"),
-        F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
+        _host(host_col), *_text_keys(text_col),
         F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
         _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     ).select(
-        "row", "text", "host", "n_symbols", "n_dup_lines", F.size("words").cast("long").alias("n_words"),
+        "row", "text", "host", "text_a", "text_b", "n_symbols", "n_dup_lines", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
     )
-    keep = F.zip_with(
-        F.split("text", "\n"), _line_keys(F.col("text")),
-        lambda line, key: F.when(~F.array_contains("frequent", key), line),
-    )
-    cleaned = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(keep, "\n"))
-    left = F.when(F.col("frequent").isNull() | F.col("text").isNull(), F.col("n_words")).otherwise(
-        F.size(_words(F.col("cleaned")))
-    )
+    cleaned = F.when(F.col("gone").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("gone")))
+    left = F.when(F.col("gone").isNull(), F.col("n_words")).otherwise(F.size(_words(F.col("cleaned"))))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (
-        measured.join(bounded_broadcast(frequent, 10_000), "host", "left")
+        measured.join(bounded_broadcast(places), ["host", "text_a", "text_b"], "left")
         .withColumn("cleaned", cleaned).withColumn("n_words_left", left.cast("long"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words_left") >= (1 - max_lost) * F.col("n_words")))
@@ -105,7 +114,7 @@ def _judged(docs: DataFrame, text_col: str, host_col: str, max_share: float, min
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    max_share: float = 0.2, min_docs: int = 20, min_words: int = 50,
+                    max_share: float = 0.2, min_docs: int = 20, max_docs: int = 30, min_words: int = 50,
                     max_repeated: float = 0.5, max_lost: float = 0.5) -> DataFrame:
     """Measures and verdict of every document.
 
@@ -117,15 +126,15 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Further columns of ``docs`` are ignored.  A null text counts as empty; a
     null host is a host of its own.
     """
-    judged = _judged(docs, text_col, host_col, max_share, min_docs, min_words, max_repeated, max_lost)
+    judged = _judged(docs, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
     return judged.select(F.col("row")[id_col].alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "n_words_left")
 
 
 def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.2,
-                        min_docs: int = 20, min_words: int = 50, max_repeated: float = 0.5,
+                        min_docs: int = 20, max_docs: int = 30, min_words: int = 50, max_repeated: float = 0.5,
                         max_lost: float = 0.5) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, without the lines that are frequent on their host."""
-    judged = _judged(docs, text_col, host_col, max_share, min_docs, min_words, max_repeated, max_lost)
+    judged = _judged(docs, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
     return judged.where("kept").select(
         *[(F.col("cleaned") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -140,6 +140,15 @@ def test_host_boilerplate_is_removed(spark):
     assert set(kept) == set(range(100)) and not any("notice" in t for t in kept.values())
 
 
+def test_boilerplate_of_a_large_host_is_removed(spark):
+    """A line in 40 of 500 documents is far below any share, but no text of their own."""
+    notice = "Read our notice about the use of this site " * 8
+    texts = [f"{_prose(i, 30)}\n{notice}\n{_prose(1000 + i, 100 if i else 5)}" if i < 40 else _prose(i, 100) for i in range(500)]
+    docs = spark.createDataFrame([(i, t, None, "host", 1, "", "", "") for i, t in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id: r.text for r in apply_quality_rules(docs).collect()}
+    assert set(kept) == set(range(1, 500)) and kept[1] == f"{_prose(1, 30)}\n{_prose(1001, 100)}"
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "Apache License, Version 2.0 and cc-by/NC", None, "no terms here",
              "Under the terms of the GNU General Public License, version 3. All rights reserved",
