@@ -11,7 +11,8 @@ from aerograph.llm.license_rules import BASE_PHRASES, Rule, signature_rules
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every rule and phrase needs one of these words; most texts hold none and are never scanned.
-MENTION = rf"(?i)licen[cs]e|rights{GAP}reserved|gpl|cc0|(?:cc|creative{GAP}commons){GAP}by"
+MENTION = rf"(?i)licen[cs]e|rights{GAP}reserved|gpl|cc0|(?:cc|creative{GAP}commons){GAP}(?:by|attribution)" + (
+    rf"|bsd|permission{GAP}(?:is{GAP}hereby|to{GAP}use)|redistribution{GAP}and{GAP}use")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -22,11 +23,11 @@ def _word_count(text: Column) -> Column:
 
 
 def _rule_table(rules: list[Rule], phrases: dict[str, str]) -> Column:
-    rows = [(rule, False) for rule in rules] + [(Rule(p.split()[0], p, label, 0, 1.0), True)
+    rows = [(rule, False) for rule in rules] + [(Rule(f" {p} ", p, label, 0, 1.0), True)
                                                 for p, label in phrases.items()]
     return F.array(*[
         F.struct(
-            F.lit(number).alias("number"), F.lit(f" {rule.keyword} ").alias("keyword"),
+            F.lit(number).alias("number"), F.lit(rule.keyword).alias("keyword"),
             F.lit(f" {rule.pattern}(?= )").alias("pattern"), F.lit(rule.label).alias("label"),
             F.lit(rule.priority).alias("priority"), F.lit(rule.confidence).alias("confidence"),
             F.lit(is_base).alias("is_base"),

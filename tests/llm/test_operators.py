@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 from aerograph.llm import warc
 from aerograph.llm.embedding_dedup import link_embeddings
 from aerograph.llm.language_id import identify_languages
-from aerograph.llm.license_scan import scan_licenses
+from aerograph.llm.license_rules import signature_rules
+from aerograph.llm.license_scan import MENTION, scan_licenses
 from aerograph.llm.line_dedup import remove_duplicate_lines
 from aerograph.llm.packing import pack_documents
 from aerograph.llm.piece_bpe import PieceEncoder, PieceTable, piece_digests
@@ -159,6 +160,51 @@ def test_licences(spark):
     assert rows[4][5] == "all-rights-reserved,gpl-3" and rows[5][5] == "bsd-3" and rows[6][1:4] == (2, 0, 4)
 
 
+def _example(parsed, rng):
+    """A random text that a parsed pattern matches, lookaheads aside."""
+    out = ""
+    for op, arg in parsed:
+        kind = str(op)
+        if kind == "LITERAL":
+            out += chr(arg)
+        elif kind == "IN":
+            out += "7" if str(arg[0][0]) == "CATEGORY" else chr(rng.choice(arg)[1])
+        elif kind == "ANY":
+            out += "x"
+        elif kind == "BRANCH":
+            out += _example(rng.choice(arg[1]), rng)
+        elif kind == "SUBPATTERN":
+            out += _example(arg[3], rng)
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            out += "".join(_example(arg[2], rng) for _ in range(rng.randint(arg[0], min(arg[1], arg[0] + 4))))
+        else:
+            assert kind == "ASSERT_NOT"
+    return out
+
+
+def test_licence_prefilters_pass_every_match():
+    rng = random.Random(2)
+    for rule in signature_rules():
+        for _ in range(60):
+            text = f" {_example(re._parser.parse(rule.pattern), rng)} "
+            assert rule.keyword in text and re.search(MENTION, text), (rule, text)
+
+
+def test_usual_licence_forms(spark):
+    head = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {}"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    cases = {
+        "licensed under the GPLv3": "gpl-3", "GPLv2": "gpl-2", "Expat License": "mit", "BSD 3-Clause License": "bsd-3",
+        "GNU GPL version 3": "gpl-3", "Creative Commons Attribution 4.0": "cc-by", "LGPLv2.1": "lgpl-2.1",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        head.format("", "3 of the License"): "gpl-3", head.format("Lesser ", "2.1 of the License"): "lgpl-2.1",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the": "mit", bsd: "bsd-2", f"{bsd}:\n 3. Neither the name of the owner": "bsd-3",
+        "Redistribution of heat, permitted by GPL": ""}
+    rows = {r.doc_id: r.labels for r in scan_licenses(_docs(spark, list(cases))).collect()}
+    assert [rows[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_similar_lines_go_but_the_first(spark):
     line, other = _prose(11, 60), _prose(12, 60)
     texts = [f"{line}\n{other}", f"{line}\nshort", f"{line} indeed\n\nyes", None, other.title(), "",
