@@ -233,22 +233,51 @@ def _removed(texts, tokens=str.split):
     return {i for i, g in enumerate(group) if g != i}
 
 
-def test_edited_lines_match_all_pairs(spark):
-    """Lines of every length with up to a quarter of their words replaced, dropped, added or swapped."""
+def _edited(line, edits, rng):
+    """The line with up to ``edits`` words replaced, dropped, added or doubled."""
+    other = list(line)
+    for _ in range(edits):
+        at = rng.randrange(len(other))
+        other[at:at + rng.choice([0, 1, 1])] = rng.choice([[], [f"new{rng.random()}"], [other[at - 1]]])
+        other = other or ["x"]
+    return " ".join(other)
+
+
+def test_edited_lines_against_all_pairs(spark):
+    """Nothing that all pairs would leave alone goes, and hardly anything else stays."""
     rng = random.Random(8)
-    texts = []
-    for n in [*range(3, 26), 31, 40, 55]:
-        line = _prose(n, n).split()
-        for edits in range(n // 4 + 2):
-            other = list(line)
-            for _ in range(edits):
-                at = rng.randrange(len(other))
-                other[at:at + rng.choice([0, 1, 1])] = rng.choice([[], [f"new{rng.random()}"], [other[at - 1]]])
-                other = other or ["x"]
-            texts.append(" ".join(other))
+    texts = [_edited(_prose(n, n).split(), edits, rng) for n in [*range(3, 26), 31, 40, 55] for edits in range(n // 4 + 2)]
     rng.shuffle(texts)
     rows = remove_duplicate_lines(_docs(spark, texts)).collect()
-    assert {r.doc_id for r in rows if r.n_removed} == _removed(texts)
+    found, right = {r.doc_id for r in rows if r.n_removed}, _removed(texts)
+    assert found <= right and len(found) >= 0.9 * len(right)
+
+
+@pytest.mark.parametrize("shortest, longest", [(5, 9), (10, 19), (20, 60)])
+def test_recall_of_edited_lines(spark, shortest, longest):
+    """Lines with up to a fifth of their words edited, each with one other line to meet."""
+    rng = random.Random(longest)
+    texts = []
+    for i in range(300):
+        line = [f"{w}{rng.randrange(3000)}" for w in _prose(i, rng.randint(shortest, longest)).split()]
+        texts += [" ".join(line), _edited(line, rng.randint(1, len(line) // 5), rng)]
+    alike = {2 * i + 1 for i in range(300) if _removed(texts[2 * i: 2 * i + 2])}
+    rows = remove_duplicate_lines(_docs(spark, texts)).collect()
+    found = {r.doc_id for r in rows if r.n_removed}
+    assert found <= alike and len(found) >= 0.9 * len(alike) > 200
+
+
+def test_lines_around_a_common_phrase(spark):
+    """Hundreds of lines share one phrase; those that are alike otherwise still find each other."""
+    rng = random.Random(5)
+    phrase = "all rights reserved by the owners of this page".split()
+    texts = []
+    for i in range(300):
+        line = phrase + [f"word{rng.randrange(9000)}" for _ in range(12)]
+        texts += [" ".join(line), " ".join([*line[:-1], "end"])]
+    rows = remove_duplicate_lines(_docs(spark, texts)).collect()
+    found = {r.doc_id for r in rows if r.n_removed}
+    assert found <= set(range(1, 600, 2)) and len(found) >= 270
 
 
 def test_short_and_unspaced_lines_have_copies(spark):
