@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.llm.embedding_dedup import link_embeddings
+from aerograph.llm.exact_search import nearest_vectors
 from aerograph.llm.language_id import identify_languages
 from aerograph.llm.license_scan import scan_licenses
 from aerograph.llm.line_dedup import remove_duplicate_lines
@@ -18,6 +19,7 @@ from aerograph.llm.piece_bpe import piece_digests
 from aerograph.llm.quality_classifier import classify_quality
 from aerograph.llm.quality_rules import judge_documents
 from aerograph.llm.simhash_dedup import simhash_groups
+from aerograph.llm.whitening import whiten_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices of every document."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows to every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its table's eight leading principal components."""
+    return whiten_vectors(_table(spark, folder, "embeddings"))
