@@ -255,6 +255,18 @@ def route_distance_model(spark: SparkSession, folder: str) -> DataFrame:
     return distance_model.route_distance_model(_graph(spark, folder))
 
 
+def hub_closure_impact(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import closures
+
+    return closures.hub_closure_impact(_graph(spark, folder))
+
+
+def new_route_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import new_routes
+
+    return new_routes.new_route_candidates(_graph(spark, folder))
+
+
 # GraphML extract files.
 def _extracts(spark: SparkSession, folder: str):
     from aerograph.sources import graphml
@@ -340,6 +352,26 @@ def hub_reachability_delta(spark: SparkSession, folder: str) -> DataFrame:
     return releases.hub_reachability_changes(*_all_extracts(spark, folder))
 
 
+def airport_release_history(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph import release_history
+
+    return release_history.airport_release_history(*_all_extracts(spark, folder))
+
+
+def monthly_network_report(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph import release_history
+
+    return release_history.monthly_network_report(*_all_extracts(spark, folder))
+
+
+def destination_span_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations of all spans of months, from summaries that are stored per release first."""
+    from aerograph import release_history
+
+    summaries = release_history.destination_summaries(*_all_extracts(spark, folder))
+    return release_history.destination_span_counts(materialise(summaries, "destination-summaries"))
+
+
 # Jobs that write files.
 def graphml_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.streaming.graphml_counts import run_stream_counts

@@ -21,9 +21,11 @@ def complete_releases(status: DataFrame) -> DataFrame:
     """``file, extract_region, release, age, previous_release, previous_file`` of every well-formed file.
 
     ``age`` is 1 for a region's greatest release, 2 for the next, and so on.
+    Files whose path names no region or no release are left out.
     """
     files = status.where("complete").select("file", region_of(F.col("file")).alias("extract_region"),
-                                            release_of(F.col("file")).alias("release"))
+                                            release_of(F.col("file")).alias("release")).where(
+        (F.col("extract_region") != "") & release_key(F.col("release")).isNotNull())
     newest_first = Window.partitionBy("extract_region").orderBy(release_key(F.col("release")).desc(), F.col("file").desc())
     return files.select("*", F.row_number().over(newest_first).alias("age"),
                         F.lead("release").over(newest_first).alias("previous_release"),

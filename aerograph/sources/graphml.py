@@ -107,10 +107,10 @@ def _elements(parsed: DataFrame, status: DataFrame, kind: str, complete_only: bo
     return e
 
 
-def graphml_vertices(parsed: DataFrame, status: DataFrame) -> DataFrame:
-    """Node elements of complete files with a valid integer id, as typed vertex rows."""
+def graphml_vertices(parsed: DataFrame, status: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Node elements of complete files with a valid integer id, as typed vertex rows; ``keep`` names further columns of ``parsed``."""
     nodes = _elements(parsed, status, "node").withColumn("_id", number(F.col("attrs")["id"], "bigint"))
-    cols = [F.col("file"), F.col("_id").alias("id")]
+    cols = [F.col("file"), *keep, F.col("_id").alias("id")]
     for name in ["type", "code", "icao", "desc", "region", "runways", "longest", "elev", "country",
                  "city", "lat", "lon", "author", "date", "labelV"]:
         v = value(name)
@@ -179,9 +179,10 @@ def release_of(file: Column) -> Column:
 
 
 def release_key(release: Column) -> Column:
-    """A release ``R.RR`` as the comparable integer pair (R, RR)."""
+    """A release ``R.RR`` as the comparable integer pair (R, RR); null for other texts."""
     parts = F.split(release, r"\.")
-    return F.struct(parts[0].cast("int").alias("major"), parts[1].cast("int").alias("minor"))
+    major, minor = F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int")
+    return F.when(major.isNotNull() & minor.isNotNull(), F.struct(major.alias("major"), minor.alias("minor")))
 
 
 def graphml_release_catalog(parsed: DataFrame, status: DataFrame) -> DataFrame:
@@ -199,13 +200,14 @@ def graphml_release_catalog(parsed: DataFrame, status: DataFrame) -> DataFrame:
 def late_releases(elements: DataFrame) -> DataFrame:
     """Files that landed after a newer release of their region had landed.
 
+    Files whose path names no region or no release are left out.
     A window per region over its files (one row per file) keeps the greatest
     release landed strictly earlier.
     """
     files = elements.groupBy("file").agg(F.min("landed_at").alias("landed_at")).select(
         "file", "landed_at", region_of(F.col("file")).alias("region"),
         release_of(F.col("file")).alias("release"),
-    ).withColumn("rk", release_key(F.col("release")))
+    ).withColumn("rk", release_key(F.col("release"))).where("region != '' AND rk IS NOT NULL")
     w = Window.partitionBy("region").orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
     before = files.withColumn("best", F.max(F.struct(F.col("rk"), F.col("release"))).over(w))
     return before.where(F.col("best").isNotNull() & (F.col("best.rk") > F.col("rk"))).select(
@@ -214,10 +216,13 @@ def late_releases(elements: DataFrame) -> DataFrame:
 
 
 def graphml_release_diff(parsed: DataFrame, status: DataFrame) -> DataFrame:
-    """Route pairs whose count changed between the two latest complete releases of a region."""
+    """Route pairs whose count changed between the two latest complete releases of a region.
+
+    Files whose path names no region or no release are left out.
+    """
     files = status.where("complete").select(
         "file", region_of(F.col("file")).alias("region"), release_of(F.col("file")).alias("release")
-    ).withColumn("rk", release_key(F.col("release")))
+    ).withColumn("rk", release_key(F.col("release"))).where("region != '' AND rk IS NOT NULL")
     w = Window.partitionBy("region").orderBy(F.col("rk").desc(), F.col("file").desc())
     latest = files.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= 2)
     pair = latest.groupBy("region").agg(

@@ -11,7 +11,7 @@ import pytest
 
 from aerograph import queries as q
 from aerograph.graph import PropertyGraph, read_graph_folder
-from aerograph.operators import communities, distance_model, network
+from aerograph.operators import closures, communities, distance_model, network
 from tests.conftest import data_root
 
 
@@ -69,6 +69,37 @@ def test_shortest_distance(spark, folder):
     assert got == expected
 
 
+def test_hub_closure_impact(spark, folder):
+    """Close each airport in turn and count who has lost the way to a hub."""
+    _, arcs, hubs = _network(folder)
+    back = defaultdict(set)
+    for s, d in zip(arcs["src"], arcs["dst"]):
+        back[d].add(s)
+
+    def connected(closed):
+        seen = hubs - {closed}
+        todo = list(seen)
+        while todo:
+            new = back[todo.pop()] - seen - {closed}
+            seen |= new
+            todo += new
+        return seen
+
+    everyone = connected(None)
+    lost = {n: len(everyone) - 1 - len(connected(n)) for n in everyone}
+    rows = q.hub_closure_impact(spark, folder).collect()
+    assert {r["id"]: r["cut_off"] for r in rows} == {n: k for n, k in lost.items() if k} and len(rows) > 10
+
+
+def test_hub_closure_in_a_chain_with_a_detour(spark):
+    """3 to 6 reach the hub through 2; 5 has two ways, which meet again in 2.  The network is made up."""
+    airports = spark.createDataFrame([(i, "SEA" if i == 1 else "X", "airport") for i in range(1, 8)], "id long, code string, labelV string")
+    ends = [(2, 1), (3, 2), (4, 2), (5, 3), (5, 4), (6, 5), (1, 7), (4, 4), (2, 7), (7, 7), (3, 5)]
+    edges = spark.createDataFrame([(0, a, b, None, "route") for a, b in ends], "id long, src long, dst long, dist int, labelE string")
+    rows = closures.hub_closure_impact(PropertyGraph(airports, edges)).collect()
+    assert {tuple(r) for r in rows} == {(1, 5), (2, 4), (5, 1)}
+
+
 def test_connected_components(spark, folder):
     nodes, arcs, _ = _network(folder)
     parent = {n: n for n in nodes}
