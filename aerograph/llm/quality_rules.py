@@ -45,51 +45,60 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """One hash per line with a letter: lower-cased, digits and white space as one space."""
+    """One hash per line that could be boilerplate, null for others.
+
+    Such a line has a letter and at least four words or forty characters, so
+    neither the braces of code nor short headings count.  Lines compare in
+    lower case, with digits and white space as one space.
+    """
     lines = F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D0-9]+", " ")), "\n")
-    return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
+    return F.transform(lines, lambda line: F.when(line.rlike(r"\p{L}") & line.rlike(r"\S \S+ \S+ \S|\S.{38,}\S"),
+                                                  F.xxhash64(F.trim(line))))
 
 
 def _host(host_col: str) -> Column:
     return F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host")
 
 
-def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.2,
-                   min_docs: int = 20, max_docs: int = 30) -> DataFrame:
-    """Lines that stand in too many documents of one host: ``host, line`` (a hash).
+def _too_frequent(max_share: float, min_docs: int, max_docs: int) -> Column:
+    """Whether ``n`` of a host's ``docs`` documents are too many for one line.
 
-    A line is frequent if it occurs in at least ``min_docs`` documents of its
-    host and in more than ``max_share`` of them, or in more than ``max_docs``
-    however large the host is.  Counts are combined before they are shuffled.
+    They are above ``max_share`` of all, and ``min_docs`` at least, or above
+    ``max_docs`` and the square root of ``docs``.
     """
-    host = _host(host_col)
-    sizes = docs.groupBy(host).agg(F.count(F.lit(1)).alias("docs"))
-    empty = F.xxhash64(F.lit(""))
-    per_line = (
-        docs.select(host, F.explode(F.array_distinct(_line_keys(F.col(text_col)))).alias("line"))
-        .where(F.col("line") != empty)
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
-    )
-    return per_line.join(bounded_broadcast(sizes), "host").where(
-        (F.col("n") > max_share * F.col("docs")) | (F.col("n") > max_docs)).select("host", "line")
+    n, docs = F.col("n"), F.col("docs")
+    return (n >= min_docs) & ((n > max_share * docs) | (n > F.greatest(F.lit(max_docs), F.sqrt(docs))))
 
 
-def _frequent_places(docs: DataFrame, frequent: DataFrame, text_col: str, host_col: str) -> DataFrame:
-    """``host, text_a, text_b, gone``: where the frequent lines stand, per host and text (two hashes)."""
-    lines = docs.select(_host(host_col), *_text_keys(text_col), F.posexplode(_line_keys(F.col(text_col))).alias("at", "line"))
-    return lines.join(bounded_broadcast(frequent), ["host", "line"]).groupBy("host", "text_a", "text_b").agg(
-        F.sort_array(F.collect_set("at")).alias("gone"))
+def frequent_line_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                         max_share: float = 0.2, min_docs: int = 20, max_docs: int = 30) -> DataFrame:
+    """``host, text_a, text_b, gone``: where lines stand that too many documents of a host share.
+
+    Texts are named by two hashes.  A first count of rows, combined before the
+    shuffle, leaves few lines; for these the distinct documents are counted.
+    """
+    keys = _line_keys(F.col(text_col))
+    sizes = materialise(docs.groupBy(_host(host_col)).agg(F.count_distinct(id_col).alias("docs")), "host-sizes")
+    often = docs.select(_host(host_col), F.explode(F.array_distinct(keys)).alias("line")).where("line IS NOT NULL").groupBy(
+        "host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_docs)
+    too_frequent = _too_frequent(max_share, min_docs, max_docs)
+    candidates = materialise(often.join(bounded_broadcast(sizes), "host").where(too_frequent).select("host", "line"), "frequent-lines")
+    lines = docs.select(_host(host_col), F.col(id_col).alias("id"), *_text_keys(text_col), F.posexplode(keys).alias("at", "line"))
+    places = materialise(lines.join(bounded_broadcast(candidates), ["host", "line"]), "line-places")
+    counted = places.groupBy("host", "line").agg(F.count_distinct("id").alias("n")).join(
+        bounded_broadcast(sizes), "host").where(too_frequent).select("host", "line")
+    return places.join(bounded_broadcast(materialise(counted, "frequent-lines")), ["host", "line"]).groupBy(
+        "host", "text_a", "text_b").agg(F.sort_array(F.collect_set("at")).alias("gone"))
 
 
 def _text_keys(text_col: str) -> list[Column]:
     return [F.xxhash64(text_col).alias("text_a"), F.hash(text_col).alias("text_b")]
 
 
-def _judged(docs: DataFrame, text_col: str, host_col: str, max_share: float, min_docs: int, max_docs: int,
+def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, max_share: float, min_docs: int, max_docs: int,
             min_words: int, max_repeated: float, max_lost: float) -> DataFrame:
     """Every document as the struct ``row`` beside its measures, cleaned text and verdict."""
-    frequent = materialise(frequent_lines(docs, text_col, host_col, max_share, min_docs, max_docs), "frequent-lines")
-    places = materialise(_frequent_places(docs, frequent, text_col, host_col), "frequent-places")
+    places = materialise(frequent_line_places(docs, id_col, text_col, host_col, max_share, min_docs, max_docs), "frequent-places")
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = docs.select(
@@ -124,17 +133,19 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``base_failed``, and no more than ``max_lost`` of the words in lines that
     are frequent on the document's host; ``n_words_left`` counts the others.
     Further columns of ``docs`` are ignored.  A null text counts as empty; a
-    null host is a host of its own.
+    null host is a host of its own.  Rows that repeat an id count as one
+    document of their host and are judged each; an empty table gives an empty
+    result.
     """
-    judged = _judged(docs, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
+    judged = _judged(docs, id_col, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
     return judged.select(F.col("row")[id_col].alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "n_words_left")
 
 
-def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.2,
-                        min_docs: int = 20, max_docs: int = 30, min_words: int = 50, max_repeated: float = 0.5,
-                        max_lost: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                        max_share: float = 0.2, min_docs: int = 20, max_docs: int = 30, min_words: int = 50,
+                        max_repeated: float = 0.5, max_lost: float = 0.5) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, without the lines that are frequent on their host."""
-    judged = _judged(docs, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
+    judged = _judged(docs, id_col, text_col, host_col, max_share, min_docs, max_docs, min_words, max_repeated, max_lost)
     return judged.where("kept").select(
         *[(F.col("cleaned") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
