@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+_LONG_RUN = 50_000
 
 
 def read_byte_bpe(path: str) -> tiktoken.Encoding:
@@ -25,6 +27,13 @@ def read_byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, also where white space goes on for so long that the encoding's own splitting gives up."""
+    if len(text) > _LONG_RUN and regex.search(rf"\s{{{_LONG_RUN}}}", text):
+        return np.array([i for part in regex.finditer(SPLIT_PATTERN, text) for i in encoding._encode_single_piece(part.group())])
+    return encoding.encode_to_numpy(text, allowed_special=set(), disallowed_special=())
+
+
 def cut_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text",
                   end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """Tokenise whole texts and cut those longer than ``capacity`` tokens into pieces.
@@ -44,8 +53,7 @@ def cut_documents(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special=set(), disallowed_special=())
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encode_text(encoding, text.as_py() or ""), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
