@@ -40,8 +40,9 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  rules: list[Rule] | None = None, phrases: dict[str, str] | None = None) -> DataFrame:
     """Every place where a rule's pattern or a phrase stands in a text.
 
-    Returns ``id_col, label, confidence, is_base, first, last`` (word numbers
-    from 0) and ``suppressed``.  A rule is tried only on texts that hold its
+    Returns ``id_col, copy, label, confidence, is_base, first, last`` (word numbers
+    from 0) and ``suppressed``; ``copy`` is a hash of the text, and rows that
+    repeat id and text have their notices once.  A rule is tried only on texts that hold its
     keyword.  A detection is suppressed if another one covers its words: the
     longer one wins, on equal words the higher priority, then the earlier
     rule.  Phrases are never suppressed and suppress nothing.
@@ -51,30 +52,30 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.translate(text_col, _UPPER, _LOWER), GAP, " "), F.lit(" "))
     tried = (
         docs.where(F.col(text_col).rlike(MENTION))
-        .select(F.col(id_col).alias("id"), F.regexp_replace(spaced, "  +", " ").alias("spaced"))
-        .select("id", "spaced", F.explode(F.filter(table, lambda r: F.contains(F.col("spaced"), r["keyword"])))
+        .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.regexp_replace(spaced, "  +", " ").alias("spaced"))
+        .select("id", "copy", "spaced", F.explode(F.filter(table, lambda r: F.contains(F.col("spaced"), r["keyword"])))
                 .alias("rule"))
-        .select("id", "rule", F.regexp_extract_all("spaced", F.col("rule.pattern"), F.lit(0)).alias("found"),
+        .select("id", "copy", "rule", F.regexp_extract_all("spaced", F.col("rule.pattern"), F.lit(0)).alias("found"),
                 "spaced")
         .where(F.size("found") > 0)
     )
     # The text between the matches tells at which word each of them starts.
     between = F.split("spaced", F.col("rule.pattern"), -1)
-    pieces = tried.select("id", "rule", F.posexplode(F.arrays_zip(F.col("found"), between.alias("gap"))).alias(
-        "place", "piece")).where(F.col("piece.found").isNotNull())
-    before = Window.partitionBy("id", "rule.number").orderBy("place")
+    pieces = tried.select("id", "copy", "rule.*", F.posexplode(F.arrays_zip(F.col("found"), between.alias("gap"))).alias(
+        "place", "piece")).where(F.col("piece.found").isNotNull()).dropDuplicates(["id", "copy", "number", "place"])
+    before = Window.partitionBy("id", "copy", "number").orderBy("place")
     spans = pieces.select(
-        "id", "rule.*", _word_count(F.col("piece.found")).alias("n"),
+        "id", "copy", "number", "label", "priority", "confidence", "is_base", _word_count(F.col("piece.found")).alias("n"),
         (F.sum(_word_count(F.col("piece.gap"))).over(before)
          + F.sum(_word_count(F.col("piece.found"))).over(before)
          - _word_count(F.col("piece.found"))).alias("first"),
     ).withColumn("last", F.col("first") + F.col("n") - 1)
-    earlier = Window.partitionBy("id", "is_base").orderBy(
+    earlier = Window.partitionBy("id", "copy", "is_base").orderBy(
         "first", F.desc("last"), F.desc("priority"), "number"
     ).rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max("last").over(earlier) >= F.col("last"), F.lit(False))
     return spans.select(
-        F.col("id").alias(id_col), "label", "confidence", "is_base", "first", "last",
+        F.col("id").alias(id_col), "copy", "label", "confidence", "is_base", "first", "last",
         (covered & ~F.col("is_base")).alias("suppressed"),
     )
 
@@ -86,12 +87,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the plain phrases (number of places, smallest and largest start);
     ``labels`` for phrases and surviving rules together (sorted, joined by
     commas); ``score``, the confidence of the surest detection, 0 without any.
-    Null and empty texts have no words and no labels.  Ids are taken to be
-    unique; rows that repeat one share the detections of all.
+    Null and empty texts have no words and no labels.  Rows that repeat an id
+    each have the result of their own text; an empty table gives an empty result.
     """
     notices = find_notices(docs, id_col, text_col).where(~F.col("suppressed"))
     is_base = F.col("is_base")
-    labels = notices.groupBy(id_col).agg(
+    labels = notices.groupBy(id_col, "copy").agg(
         F.count_if(is_base).alias("n_base"),
         F.min(F.when(is_base, F.col("first"))).cast("long").alias("first_word"),
         F.max(F.when(is_base, F.col("first"))).cast("long").alias("last_word"),
@@ -99,9 +100,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("confidence").alias("score"),
     )
-    counted = docs.select(id_col, F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    counted = docs.select(id_col, F.xxhash64(text_col).alias("copy"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
                           .alias("n_words"))
-    return counted.join(labels, id_col, "left").select(
+    return counted.join(labels, [id_col, "copy"], "left").select(
         id_col, "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),

@@ -11,6 +11,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -150,6 +151,67 @@ def test_boilerplate_of_a_large_host_is_removed(spark):
     assert set(kept) == set(range(1, 500)) and kept[1] == f"{_prose(1, 30)}\n{_prose(1001, 100)}"
 
 
+def _kept_words(docs):
+    """Whether each of ``(id, host, text)`` keeps half of its words without the lines that its host repeats too often."""
+    def key(line):
+        line = re.sub(r"[ \t0-9]+", " ", line).lower()
+        if re.search(r"[^\W\d_]", line) and (len(line.split()) >= 4 or len(line.strip()) >= 40):
+            return line.strip()
+
+    holders, hosts = {}, {}
+    for i, host, text in docs:
+        hosts.setdefault(host, set()).add(i)
+        for line in text.split("\n"):
+            holders.setdefault((host, key(line)), set()).add(i)
+
+    def frequent(host, line):
+        n, size = len(holders[host, key(line)]), len(hosts[host])
+        return key(line) is not None and n >= 20 and (n > 0.2 * size or n > max(30, size ** 0.5))
+
+    return [len(text.split()) >= 50 and 2 * sum(len(x.split()) for x in text.split("\n") if not frequent(host, x)) >= len(text.split())
+            for _, host, text in docs]
+
+
+def test_boilerplate_verdicts_match_plain_counts(spark):
+    """Hosts of several sizes; code with its braces, headings, long notices, and rows that stand twice."""
+    rng = random.Random(12)
+    notice = {host: [f"{_prose(h * 10 + i, 30)} notice" for i in range(4)] for h, host in enumerate("abc")}
+    rows = []
+    for i in range(900):
+        host = "aaaabbbbbc"[i % 10]
+        lines = [_prose(100 + i, rng.choice([20, 60])), "}", "References", "return x;", *rng.sample(notice[host], rng.choice([0, 1, 2]))]
+        if i % 9 == 0:
+            lines += [notice[host][0]] * 2
+        rows.append((i, host, "\n".join(lines)))
+    rows += rows[:15]
+    docs = spark.createDataFrame([(i, t, None, h, 1, "", "", "") for i, h, t in rows], SCHEMA)
+    verdicts = sorted((r.doc_id, r.kept) for r in judge_documents(docs).where("NOT base_failed").collect())
+    expected = sorted((i, kept) for (i, _, _), kept in zip(rows, _kept_words(rows), strict=True))
+    expected = [(i, k) for i, k in expected if i in {v[0] for v in verdicts}]
+    assert verdicts == expected and 50 < sum(k for _, k in expected) < len(expected) - 50
+    texts = apply_quality_rules(docs).collect()
+    assert all("}" in r.text and "References" in r.text for r in texts)
+
+
+def test_long_white_space_is_packed(spark):
+    """Two million spaces and other endless texts have the ids of the JSON tokenizer, by their checksums."""
+    texts = ["ab" + " " * 2_000_000 + "x y", "\n" * 70_000, "a  b\u00a0 c", "x" * 300_000]
+    slow = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    slow.encode_special_tokens = True
+    pieces = pack_documents(_docs(spark, texts), tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*slow.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        own = sorted((r for r in pieces if r.doc_id == i), key=lambda r: r.piece)
+        assert sum(r.length for r in own) == len(ids)
+        assert [r.ids_crc32 for r in own] == [zlib.crc32(ids[r.start:r.start + r.length]) for r in own]
+
+
+def test_licences_of_repeated_rows(spark):
+    docs = _docs(spark, ["we publish this under the mit license", "none"])
+    once, twice = scan_licenses(docs).collect(), scan_licenses(docs.unionByName(docs)).collect()
+    assert sorted(twice) == sorted(once * 2)
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "Apache License, Version 2.0 and cc-by/NC", None, "no terms here",
              "Under the terms of the GNU General Public License, version 3. All rights reserved",
