@@ -45,15 +45,16 @@ def read_graphml_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the GraphML file at ``path``, or of all files below that folder, as landed rows.
 
     ``file`` is the path below the folder.  Files are split into blocks like any text; ``seq`` restores the order of
-    the lines by the block's place in the file and the line's place in the block.
+    the lines by the block's place in the file and the line's place in the block.  Lines are bytes, whatever the file's
+    encoding, and are decoded by the one that it declares when the document is read.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     _, root = file_system(spark, path)
     folder = (root.getParent() if is_file(spark, path) else root).toUri().getRawPath()
     return lines.select(
         F.substring_index("_metadata.file_path", f"{folder.rstrip('/')}/", -1).alias("file"),
         F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("line")).alias("seq"),
-        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("text"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").cast("binary").alias("text"),
     )
 
 
@@ -267,3 +268,25 @@ def require_valid(violations: DataFrame) -> None:
     found = violations.limit(5).collect()
     if found:
         raise ValueError("invalid GraphML elements: " + "; ".join(str(row.asDict()) for row in found))
+
+
+def load_graphml(spark: SparkSession, path: str, strict: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the GraphML file or folder at ``path``, and the files that could not be read.
+
+    The rows are those of :func:`graphml_vertices` and :func:`graphml_edges`
+    together, told apart by ``kind``.  In strict mode a malformed file or a
+    violation raises ``ValueError``.  Otherwise each unreadable file is listed
+    as ``file, reason`` and the others are loaded.
+    """
+    parsed = parsed_rows(read_graphml_files(spark, path))
+    status = file_status(parsed)
+    unreadable = status.where("NOT complete").select("file", F.lit("not a well-formed document").alias("reason"))
+    if strict:
+        bad = [row["file"] for row in unreadable.limit(5).collect()]
+        if bad:
+            raise ValueError(f"malformed GraphML files: {', '.join(bad)}")
+        require_valid(graphml_violations(parsed, status))
+    vertices = graphml_vertices(parsed, status).withColumn("kind", F.lit("vertex"))
+    edges = graphml_edges(parsed, status).withColumn("kind", F.lit("edge"))
+    rows = vertices.unionByName(edges, allowMissingColumns=True)
+    return rows.select("kind", "file", *[c for c in rows.columns if c not in ("kind", "file")]), unreadable

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 from collections.abc import Iterator
 from itertools import batched
 from xml.parsers import expat
@@ -66,17 +68,52 @@ class ElementReader:
             self._value.append(text)
 
 
+def declared_encoding(start: bytes) -> str:
+    """Encoding of an XML document by its byte-order mark or its declaration; UTF-8 without either."""
+    for mark, name in ((codecs.BOM_UTF8, "utf-8-sig"), (codecs.BOM_UTF16_LE, "utf-16"), (codecs.BOM_UTF16_BE, "utf-16"),
+                       (b"<\0", "utf-16-le"), (b"\0<", "utf-16-be")):
+        if start.startswith(mark):
+            return name
+    named = re.match(rb"""<\?xml[^>]*?\sencoding\s*=\s*["']([A-Za-z0-9._-]+)["']""", start)
+    return named[1].decode() if named else "utf-8"
+
+
+class _Decoder:
+    """Turns the raw lines of a file into text, by the encoding that its beginning declares."""
+
+    def __init__(self):
+        self.held, self.decoder = b"", None
+
+    def read(self, raw: bytes, last: bool = False) -> str:
+        """The next part of the text; nothing until the declaration is complete."""
+        self.held += raw
+        if self.decoder is None:
+            if b">" not in self.held and len(self.held) < 1000 and not last:
+                return ""
+            self.decoder = codecs.getincrementaldecoder(declared_encoding(self.held))()
+        held, self.held = self.held, b""
+        return self.decoder.decode(held, last)
+
+
 class _Document:
     """One file being read: its rows so far, the elements found, and whether it is well-formed."""
 
     def __init__(self, file: str, landed: int | None):
         self.file, self.landed, self.last_seq = file, landed, None
+        self.decoder = _Decoder()
         self.rows, self.counts, self.intact, self.reader = 0, {"node": 0, "edge": 0}, True, ElementReader()
 
-    def add(self, seq, text: str | None) -> Iterator[dict]:
+    def add(self, seq, text: str | bytes | None) -> Iterator[dict]:
+        """Read the next row; text comes decoded, or as bytes in the encoding of the file."""
         if self.rows and seq == self.last_seq:
             return
-        text = ("\n" if self.rows else "") + (text or "")
+        if isinstance(text, bytes):
+            try:
+                text = self.decoder.read((b"\n" if self.rows else b"") + text)
+            except (UnicodeError, LookupError):
+                text, self.intact = "", False
+        else:
+            text = ("\n" if self.rows else "") + (text or "")
         self.rows, self.last_seq = self.rows + 1, seq
         for start in range(0, len(text), _SLICE):
             fine = self.reader.feed(text[start:start + _SLICE])
@@ -87,7 +124,10 @@ class _Document:
                 break
 
     def close(self) -> Iterator[dict]:
-        complete = self.reader.feed("", last=True) and self.intact
+        try:
+            complete = self.reader.feed(self.decoder.read(b"", last=True), last=True) and self.intact
+        except (UnicodeError, LookupError):
+            complete = False
         yield {"file": self.file, "landed": self.landed, "kind": "document", "rows": self.rows,
                "nodes": self.counts["node"], "edges": self.counts["edge"], "complete": complete}
 

@@ -178,6 +178,28 @@ def test_layouts(spark, tmp_path):
         name: len(lines) for name, lines in LAYOUTS.items()}
 
 
+def test_encodings(spark, tmp_path):
+    """One document in several encodings gives the same rows; unreadable ones are listed.  The document is made up."""
+    text = """<?xml version='1.0'
+  encoding='{}'?>
+<graphml><graph><node id='1'><data key='labelV'>airport</data><data key='type'>airport</data>
+<data key='desc'>Málaga\r\nCosta \u00a0 ÿ {}</data></node></graph></graphml>"""
+    files = {"utf-8": "UTF-8", "utf-8-sig": "utf-8", "utf-16": "UTF-16", "utf-16-be": "UTF-16", "latin-1": "ISO-8859-1", "cp1252": "windows-1252"}
+    for codec, name in files.items():
+        wide = "&#x10a; &#xa0a;" if codec in ("latin-1", "cp1252") else "\u010a \u0a0a"
+        (tmp_path / f"{codec}.graphml").write_bytes(text.format(name, wide).encode(codec))
+    rows, unreadable = graphml.load_graphml(spark, str(tmp_path))
+    assert {r.file: (r.id, r.desc) for r in rows.collect()} == {
+        f"{codec}.graphml": (1, "Málaga\nCosta \u00a0 ÿ \u010a \u0a0a") for codec in files} and unreadable.isEmpty()
+    (tmp_path / "wrong.graphml").write_bytes(text.format("UTF-8", "").encode("latin-1"))
+    (tmp_path / "unknown.graphml").write_bytes(text.format("no-such-code", "").encode())
+    (tmp_path / "cut.graphml").write_bytes(text.format("UTF-16", "").encode("utf-16")[:-3])
+    rows, unreadable = graphml.load_graphml(spark, str(tmp_path), strict=False)
+    assert rows.count() == len(files) and {r.file for r in unreadable.collect()} == {"wrong.graphml", "unknown.graphml", "cut.graphml"}
+    with pytest.raises(ValueError, match="malformed"):
+        graphml.load_graphml(spark, str(tmp_path))
+
+
 def test_malformed_files_keep_whole_elements_apart(spark):
     # Made-up damage: an undefined entity in one element, and a cut-off end.
     lines = ["<graphml><graph>", NODE, "<node id='1'><data key='a'>&nbsp;</data></node>", NODE, NODE, "<node id='2'><da"]
@@ -203,7 +225,7 @@ def test_releases_in_any_layout(spark):
 
 
 def test_late_releases(spark, extracts):
-    from aerograph.sources.graphml import LATE_RELEASES_SQL
+    from aerograph.sources.graphml import load_graphml, LATE_RELEASES_SQL
     from tests.compare import duck_rows
 
     folder, _, _ = extracts
