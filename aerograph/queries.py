@@ -267,6 +267,18 @@ def new_route_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return new_routes.new_route_candidates(_graph(spark, folder))
 
 
+def pattern_search(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import pattern_text
+
+    return pattern_text.routes_leaving_a_country(_graph(spark, folder))
+
+
+def diversion_airports(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import diversions
+
+    return diversions.diversion_airports(_graph(spark, folder))
+
+
 # GraphML extract files.
 def _extracts(spark: SparkSession, folder: str):
     from aerograph.sources import graphml

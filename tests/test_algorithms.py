@@ -6,12 +6,13 @@ import heapq
 import os
 from collections import Counter, defaultdict, deque
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from aerograph import queries as q
 from aerograph.graph import PropertyGraph, read_graph_folder
-from aerograph.operators import closures, communities, distance_model, network
+from aerograph.operators import closures, communities, distance_model, diversions, network
 from tests.conftest import data_root
 
 
@@ -234,3 +235,37 @@ def test_distance_model_holdout(spark, folder):
     assert distance_model.holdout_error(graph) <= 0.05
     pred = q.route_distance_model(spark, folder)
     assert pred.where("predicted < 0").count() == 0
+
+
+def _nearest(positions, top=3, miles=500):
+    """All pairs: positions are ``{id: [(lat, lon), ...]}``."""
+    points = np.radians([(lat, lon) for p in positions.values() for lat, lon in p])
+    owner = np.array([i for i, p in positions.items() for _ in p])
+    found = {}
+    for i, own in positions.items():
+        best = {}
+        for lat, lon in np.radians(own):
+            half = np.sin((points[:, 0] - lat) / 2) ** 2 + np.cos(lat) * np.cos(points[:, 0]) * np.sin((points[:, 1] - lon) / 2) ** 2
+            gaps = 2 * 3958.8 * np.arcsin(np.sqrt(np.minimum(half, 1)))
+            for other, gap in zip(owner[gaps <= miles].tolist(), gaps[gaps <= miles].tolist()):
+                best[other] = min(gap, best.get(other, gap))
+        best.pop(i, None)
+        found |= {(i, k): (other, gap) for k, (gap, other) in enumerate(sorted((round(g, 6), o) for o, g in best.items())[:top], 1)}
+    return found
+
+
+def test_diversion_airports(spark, folder):
+    v = pd.read_parquet(os.path.join(folder, "vertices.parquet"))
+    v = v[(v["labelV"] == "airport") & v["lat"].between(-90, 90) & v["lon"].between(-180, 180)]
+    positions = {i: sorted(set(zip(g["lat"], g["lon"]))) for i, g in v.groupby("id")}
+    rows = q.diversion_airports(spark, folder).collect()
+    assert {(r["id"], r["rank"]): (r["alternate"], round(r["miles"], 6)) for r in rows} == _nearest(positions)
+
+
+def test_diversions_across_the_date_line_and_the_pole(spark):
+    """Made-up airports: two across the date line, two across the pole, seven at one place, one alone."""
+    at = {1: (10, 179.9), 2: (10, -179.9), 3: (89.5, 0), 4: (89.5, 180), 5: (-40, 20), **{i: (50, 5) for i in range(10, 17)}}
+    rows = [(i, float(lat), float(lon), "airport") for i, (lat, lon) in at.items()] + [(6, None, 1.0, "airport"), (7, float("nan"), 1.0, "airport")]
+    graph = PropertyGraph(spark.createDataFrame(rows, "id long, lat double, lon double, labelV string"), None)
+    found = {(r["id"], r["rank"]): (r["alternate"], round(r["miles"], 6)) for r in diversions.diversion_airports(graph).collect()}
+    assert found == _nearest({i: [p] for i, p in at.items()}) and len(found) == 4 + 21

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from aerograph import queries as q
-from aerograph.operators import hierarchy, network, new_routes, patterns, quality, routes
+from aerograph.operators import hierarchy, network, new_routes, pattern_text, patterns, quality, routes
 from tests.conftest import data_root
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 
@@ -42,6 +42,7 @@ CASES = {
     "airport_degrees": (q.airport_degrees, network.AIRPORT_DEGREES_SQL, False),
     "top_hubs_by_degree": (q.top_hubs_by_degree, network.TOP_HUBS_BY_DEGREE_SQL, False),
     "new_route_candidates": (q.new_route_candidates, new_routes.NEW_ROUTE_CANDIDATES_SQL, False),
+    "pattern_search": (q.pattern_search, pattern_text.ROUTES_LEAVING_A_COUNTRY_SQL, False),
     "return_route_pairs": (q.return_route_pairs, network.RETURN_ROUTE_PAIRS_SQL, False),
     "route_distance_check": (q.route_distance_check, network.ROUTE_DISTANCE_CHECK_SQL, False),
     "label_counts": (q.label_counts, quality.LABEL_COUNTS_SQL, False),
