@@ -267,6 +267,12 @@ def new_route_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return new_routes.new_route_candidates(_graph(spark, folder))
 
 
+def transfer_hub_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import transfers
+
+    return transfers.transfer_hub_scores(_graph(spark, folder))
+
+
 def pattern_search(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.operators import pattern_text
 
