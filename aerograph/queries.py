@@ -273,6 +273,12 @@ def transfer_hub_scores(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.transfer_hub_scores(_graph(spark, folder))
 
 
+def hub_placement(spark: SparkSession, folder: str) -> DataFrame:
+    from aerograph.operators import placement
+
+    return placement.hub_placement(_graph(spark, folder))
+
+
 def pattern_search(spark: SparkSession, folder: str) -> DataFrame:
     from aerograph.operators import pattern_text
 
@@ -357,6 +363,14 @@ def latest_release_graph(spark: SparkSession, folder: str) -> DataFrame:
     return releases.graph_rows(releases.latest_release_graph(*_all_extracts(spark, folder)))
 
 
+def world_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional airports and the airports they are merged into; the merged network is also written."""
+    from aerograph import releases, world_network as world
+
+    graph = releases.latest_release_graph(*_all_extracts(spark, folder))
+    return world.write_world_network(graph, output_folder(spark, "world-network"))
+
+
 def route_report_by_release(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of the route report from release to release; each report is also written, header first."""
     from aerograph import releases
