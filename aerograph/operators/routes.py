@@ -189,22 +189,43 @@ def routes_to_hubs(graph: PropertyGraph, hubs: Iterable[str] = (DEFAULT_HUB,)) -
     return walks_to_hubs(graph, hubs, max_routes=2, origin=_sw()).select("hub", *ITINERARY)
 
 
+def itinerary_counts(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
+    """``id, direct, one_stop``: how many itineraries lead from one vertex row of an id to the hub.
+
+    Itineraries are counted, not built: the routes into the hub are summed per
+    airport, and those sums once more per airport with a route there.
+    """
+    arcs = _arcs(graph)
+    airports = _airport_rows(graph)
+    hubs = bounded_broadcast(airports.where(F.col("v_code") == hub).groupBy(F.col("v_id").alias("a_dst")).agg(
+        F.count(F.lit(1)).alias("rows")))
+    direct = arcs.join(hubs, "a_dst").groupBy(F.col("a_src").alias("id")).agg(F.sum("rows").alias("direct"))
+    stops = direct.join(airports, direct.id == airports.v_id).groupBy(F.col("id").alias("a_dst")).agg(F.sum("direct").alias("ways"))
+    one_stop = arcs.join(stops, "a_dst").groupBy(F.col("a_src").alias("id")).agg(F.sum("ways").alias("one_stop"))
+    return direct.join(one_stop, "id", "full").fillna(0, ["direct", "one_stop"])
+
+
+def _south_west_counts(graph: PropertyGraph, hub: str) -> DataFrame:
+    """The itinerary counts of every south-west airport row that has any."""
+    origins = graph.airports().where(south_west()).select("id", "country")
+    return origins.join(itinerary_counts(graph, hub), "id")
+
+
 def route_counts(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
-    """Direct, one-stop and total itinerary counts in one aggregation."""
-    walks = walks_to_hubs(graph, [hub], max_routes=2, origin=_sw())
-    return walks.agg(
-        F.count_if(F.col("stops") == 0).alias("direct"),
-        F.count_if(F.col("stops") == 1).alias("one_stop"),
-        F.count(F.lit(1)).alias("total"),
+    """Direct, one-stop and total itinerary counts from south-west airports to the hub."""
+    none = F.lit(0).cast("long")
+    return _south_west_counts(graph, hub).agg(
+        F.coalesce(F.sum("direct"), none).alias("direct"),
+        F.coalesce(F.sum("one_stop"), none).alias("one_stop"),
+        F.coalesce(F.sum(F.col("direct") + F.col("one_stop")), none).alias("total"),
     )
 
 
 def hub_catchment_by_country(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
     """Per origin country property: distinct origins and itineraries to the hub."""
-    walks = walks_to_hubs(graph, [hub], max_routes=2, origin=_sw())
-    return walks.groupBy(F.col("originCountry").alias("country")).agg(
-        F.countDistinct("originId").alias("origins"),
-        F.count(F.lit(1)).alias("itineraries"),
+    return _south_west_counts(graph, hub).groupBy("country").agg(
+        F.countDistinct("id").alias("origins"),
+        F.sum(F.col("direct") + F.col("one_stop")).alias("itineraries"),
     )
 
 

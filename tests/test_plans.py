@@ -27,3 +27,9 @@ def test_elevation_plan(spark, sf_small):
 def test_departures_push_origin_filter(spark, sf_small):
     plan = _plan(q.one_stop_departures(spark, sf_small))
     assert "LessThan(lat,0.0)" in plan and "LessThan(lon,0.0)" in plan
+
+
+def test_itineraries_are_counted_without_being_built(spark, sf_small):
+    for query in (q.route_counts, q.hub_catchment_by_country):
+        plan = _plan(query(spark, sf_small))
+        assert "Union" not in plan and "array(" not in plan and "city" not in plan
