@@ -30,16 +30,17 @@ def element_label_counts(rows: DataFrame) -> DataFrame:
 
 
 def run_stream_counts(spark: SparkSession, source_glob: str, output_path: str,
-                      checkpoint_path: str, files_per_trigger: int = 1) -> DataFrame:
+                      checkpoint_path: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Run the counting stream over every file available now and return the counts.
 
     ``source_glob`` names the landed Parquet files; ``output_path`` receives
     the counts table; ``checkpoint_path`` holds the stream's offsets and
-    state and must be on shared storage.
+    state and must be on shared storage.  Every micro-batch opens and saves all
+    state, so one takes as many waiting files as ``bytes_per_trigger`` allows.
     """
     rows = (
         spark.readStream.schema(ELEMENTS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(source_glob)
     )
     counts = element_label_counts(rows)
@@ -47,9 +48,13 @@ def run_stream_counts(spark: SparkSession, source_glob: str, output_path: str,
     def publish(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(output_path)
 
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    store = "spark.sql.streaming.stateStore"
+    settings = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                # A batch then saves its changes only, not the whole state.
+                f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, setting in settings.items():
+        spark.conf.set(name, setting)
     try:
         query = (
             counts.writeStream.outputMode("complete")
@@ -60,5 +65,6 @@ def run_stream_counts(spark: SparkSession, source_glob: str, output_path: str,
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(setting, before)
+        for name, setting in before.items():
+            spark.conf.unset(name) if setting is None else spark.conf.set(name, setting)
     return spark.read.parquet(output_path)

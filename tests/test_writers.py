@@ -10,6 +10,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from aerograph import job, queries as q, reports
 from aerograph.graph import read_graph_folder
@@ -96,6 +97,17 @@ def test_stream_counts_resume(spark, tmp_path):
         assert [tuple(r) for r in counts] == [("f", "node", "airport", max(seqs) + 1)]
 
 
+def test_stream_counts_take_waiting_files_together(spark, tmp_path):
+    """Many small files that wait are one micro-batch, since each batch opens and saves the whole state."""
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    row = (F.lit("f").alias("file"), F.col("id").cast("int").alias("seq"), F.lit(datetime.datetime(2025, 1, 1)).alias("landed_at"),
+           F.lit("<node id='1'><data key='labelV'>airport</data></node>").alias("text"))
+    spark.range(12, numPartitions=6).select(*row).write.parquet(landed)
+    counts = run_stream_counts(spark, landed, f"{out}/counts", f"{out}/checkpoint").collect()
+    assert [tuple(r) for r in counts] == [("f", "node", "airport", 12)]
+    assert [name for name in os.listdir(f"{out}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
 def test_elevation_report_lines(spark, odd):
     lines = {r["line_no"]: r["line"] for r in q.elevation_report(spark, odd).collect()}
     groups = duck_rows(odd, ELEVATIONS_BY_COUNTRY_SQL)
