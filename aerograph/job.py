@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -37,6 +38,7 @@ from aerograph.sources import graphml
 from aerograph.sources.files import file_system, is_file
 
 STAMP_FORMAT = "%d-%m-%Y-%H%M%S"
+MOVES_AT_A_TIME = 32
 
 
 @dataclass
@@ -113,41 +115,43 @@ def report_lines(graph: PropertyGraph, files: DataFrame, hub: str = DEFAULT_HUB)
 def write_reports(lines: DataFrame, output: str, stamp: str) -> None:
     """Write each file's reports as ``<output>/<file without .graphml>/<stamp>-<report>.txt``.
 
-    All reports are written by one partitioned write (a task per file and
-    report, lines sorted within it), then each part file is moved to its
-    final name; the moves are file-system metadata operations.
+    All reports are written by one partitioned write (each in one task, lines
+    sorted within it), whose tasks put their own part files in place.  Opening
+    files costs more than their few lines, so the number of tasks is given:
+    Spark would choose it by the size of the lines.  Each part file is then moved to its final name; the moves are
+    file-system metadata operations, many at a time.
     """
     spark = lines.sparkSession
     root = output.rstrip("/")
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    folder = F.regexp_replace(F.col("file"), r"\.graphml$", "")
-    (lines.withColumn("folder", folder)
-     .repartition("folder", "report")
-     .sortWithinPartitions("folder", "report", "section", "k1", "k2")
-     .select("folder", "report", "line")
-     .write.mode("overwrite").partitionBy("folder", "report")
+    place = F.concat_ws("/", F.regexp_replace(F.col("file"), r"\.graphml$", ""), "report")
+    (lines.withColumn("place", place)
+     .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "place")
+     .sortWithinPartitions("place", "section", "k1", "k2")
+     .select("place", "line")
+     .write.mode("overwrite").partitionBy("place")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
      .option("encoding", "UTF-16BE").option("lineSep", "\n").option("sep", "\x01")
      .option("quote", "\x00").option("escape", "\x00")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").csv(staging))
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path
     fs, base = file_system(spark, staging)
-    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    for fdir in fs.listStatus(base):
-        name = fdir.getPath().getName()
-        if not name.startswith("folder="):
-            continue
-        target_dir = f"{root}/{unquote(name[len('folder='):])}"
-        fs.mkdirs(hpath(target_dir))
-        for rdir in fs.listStatus(fdir.getPath()):
-            report = rdir.getPath().getName().split("=", 1)[1]
-            parts = [s.getPath() for s in fs.listStatus(rdir.getPath()) if s.getPath().getName().startswith("part-")]
-            dest = hpath(f"{target_dir}/{stamp}-{report}.txt")
-            fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dest.toUri(), conf)
-            fc.rename(parts[0], dest, opts)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(base.toUri(), spark._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+
+    def move(part) -> None:
+        folder, _, report = unquote(part.getParent().getName().removeprefix("place=")).rpartition("/")
+        target = hpath(f"{root}/{folder}/{stamp}-{report}.txt")
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(part, target):
+            files.rename(part, target, replace)
+
+    with ThreadPoolExecutor(MOVES_AT_A_TIME) as pool:
+        for _ in pool.map(move, [found.getPath() for found in fs.globStatus(hpath(base, "place=*/part-*"))]):
+            pass
     fs.delete(base, True)
 
 

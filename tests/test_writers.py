@@ -203,3 +203,19 @@ def test_report_job_on_files(spark, tmp_path):
                                                  "01-02-2025-030405-b1.txt", "01-02-2025-030405-b2.txt"]
     assert os.path.exists(f"{out}/deep/bad/01-02-2025-030405-rejected.txt")
     assert job.run_stamp(spark, out) != "01-02-2025-030405"
+
+
+def test_reports_are_written_by_many_tasks(spark, tmp_path):
+    """However short the reports are: the files take the time, not their lines."""
+    rows = [(f"region-{i}.graphml", "b1", 0, None, None, "HEADER") for i in range(40)]
+    lines = spark.createDataFrame(rows, "file string, report string, section int, k1 string, k2 string, line string").coalesce(1)
+    context = spark.sparkContext
+    context.setJobGroup("report-files", "reports of many files")
+    try:
+        job.write_reports(lines, str(tmp_path), "now")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("report-files") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all((tmp_path / f"region-{i}" / "now-b1.txt").read_bytes().decode("utf-16-be") == "HEADER\n" for i in range(40))
