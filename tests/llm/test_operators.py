@@ -267,6 +267,18 @@ def test_usual_licence_forms(spark):
     assert [rows[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_similar_lines_meet_among_many_with_the_same_phrase(spark):
+    """A hundred lines open with one phrase; the words after it are alike in pairs only."""
+    phrase = "all goods for the islands leave the northern harbour well before dawn"
+    texts = []
+    for k in range(50):
+        own = [f"w{k}x{i}" for i in range(8)]
+        texts += [[*own], [f"v{k}x{i}" if i in (0, 3, 6) else word for i, word in enumerate(own)]]
+    docs = spark.createDataFrame([(i, f"{phrase} {' '.join(words)}") for i, words in enumerate(texts)], "doc_id long, text string")
+    kept = {r["doc_id"] for r in remove_duplicate_lines(docs).where("n_removed = 0").collect()}
+    assert kept == set(range(0, 100, 2))
+
+
 def test_similar_lines_go_but_the_first(spark):
     line, other = _prose(11, 60), _prose(12, 60)
     texts = [f"{line}\n{other}", f"{line}\nshort", f"{line} indeed\n\nyes", None, other.title(), "",
