@@ -22,14 +22,17 @@ def route_nodes(graph: PropertyGraph) -> DataFrame:
 def route_arcs(graph: PropertyGraph) -> DataFrame:
     """Route edge rows between two airport ids: ``id, src, dst, dist``.
 
-    The end checks are semi-joins; the one on ``dst`` meets the hub's large
-    in-degree, which adaptive execution splits across tasks.
+    The end checks are semi-joins that hash the airports, so the arcs are never
+    sorted and a task's memory doesn't grow with a hub's arcs.  The targets
+    come first: the arcs are then dealt anew by source, so adaptive execution
+    may split a hub's arcs, and later groupings by source and target start from
+    even partitions.
     """
-    nodes = route_nodes(graph)
+    nodes = route_nodes(graph).hint("shuffle_hash")
     return (
         graph.routes()
-        .join(nodes.withColumnRenamed("id", "src"), "src", "left_semi")
         .join(nodes.withColumnRenamed("id", "dst"), "dst", "left_semi")
+        .join(nodes.withColumnRenamed("id", "src"), "src", "left_semi")
         .select("id", "src", "dst", "dist")
     )
 

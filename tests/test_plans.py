@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from aerograph import queries as q
+from aerograph.graph import read_graph_folder
+from aerograph.operators.network import route_arcs
 
 
 def _plan(df) -> str:
@@ -33,3 +35,15 @@ def test_itineraries_are_counted_without_being_built(spark, sf_small):
     for query in (q.route_counts, q.hub_catchment_by_country):
         plan = _plan(query(spark, sf_small))
         assert "Union" not in plan and "array(" not in plan and "city" not in plan
+
+
+def test_a_hub_does_not_gather_its_routes_in_one_task(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = route_arcs(read_graph_folder(spark, sf_small)).select("src", "dst").distinct()
+        plan = _plan(pairs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+    # The last shuffle, on top of the plan, deals the pairs by source.
+    assert plan.split("hashpartitioning(")[1].startswith("src")
