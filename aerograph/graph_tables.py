@@ -2,10 +2,10 @@
 
 Vertices keep one row per distinct whole row; edges keep one row per
 distinct whole row whose two ends have vertex rows.  Further copies and
-dangling edges go to a quarantine table with a reason.  Whole rows are first
-counted per distinct row, so each distinct row is handled once however often
-it was delivered; the dangling check flags each end with a join on the
-distinct ids (whole rows may hold NULLs, so rows are never matched by value).
+dangling edges go to a quarantine table with a reason.  The dangling
+check flags each end with a join on the distinct ids (whole rows may hold
+NULLs, so rows are never matched by value); whole rows are then counted per
+distinct row and written once, and all tables are made from these counts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.plans import cut_lineage
+from aerograph.plans import materialise
 from aerograph.schema import EDGE_COLUMNS, VERTEX_COLUMNS
 
 
@@ -33,18 +33,19 @@ def split_graph(graph: PropertyGraph):
     """Kept vertices, kept edges and quarantined rows ``(table, label, reason, row)``."""
     vcols = [n for n, _ in VERTEX_COLUMNS]
     ecols = [n for n, _ in EDGE_COLUMNS]
-    v = _copies(graph.vertices.select(*vcols), vcols)
+    v = materialise(_copies(graph.vertices.select(*vcols), vcols), "counted-vertices")
     kept_v = v.select(*vcols)
     extra_v = _repeat(v.withColumn("_extra", F.col("_n") - 1), "_extra").select(
         F.lit("vertices").alias("table"), F.col("labelV").alias("label"), F.lit("duplicate").alias("reason"),
         F.to_json(F.struct(*vcols)).alias("row"),
     )
     ids = graph.vertices.select("id").distinct()
-    e = _copies(graph.edges.select(*ecols), ecols)
     s_ids = ids.select(F.col("id").alias("src"), F.lit(True).alias("_s"))
     d_ids = ids.select(F.col("id").alias("dst"), F.lit(True).alias("_d"))
-    flagged = e.join(s_ids, "src", "left").join(d_ids, "dst", "left").withColumn(
+    # Sources come last: equal rows then lie together already, and counting them needs no further shuffle.
+    ends = graph.edges.select(*ecols).join(d_ids, "dst", "left").join(s_ids, "src", "left").withColumn(
         "_ok", F.coalesce(F.col("_s") & F.col("_d"), F.lit(False)))
+    flagged = materialise(_copies(ends, [*ecols, "_ok"]), "counted-edges")
     ok = flagged.where("_ok")
     dangling = flagged.where("NOT _ok")
     kept_e = ok.select(*ecols)
@@ -62,11 +63,10 @@ def write_graph_tables(graph: PropertyGraph, path: str) -> DataFrame:
     Output folders under ``path``: ``vertices`` (by ``labelV``), ``edges``
     (by ``labelE``) and ``quarantine``.  A rerun replaces them.  Returns kept
     and quarantined row counts per (table, label) with the labels exactly as
-    written in the rows (folder names need not keep them exactly).  The three
-    frames are checkpointed once, so writing and counting read the same rows.
+    written in the rows (folder names need not keep them exactly).
     """
     root = path.rstrip("/")
-    kept_v, kept_e, quarantine = (cut_lineage(df) for df in split_graph(graph))
+    kept_v, kept_e, quarantine = split_graph(graph)
     kept_v.write.mode("overwrite").partitionBy("labelV").parquet(f"{root}/vertices")
     kept_e.write.mode("overwrite").partitionBy("labelE").parquet(f"{root}/edges")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")

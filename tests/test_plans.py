@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aerograph import queries as q
 from aerograph.graph import read_graph_folder
+from aerograph.graph_tables import split_graph
 from aerograph.operators.network import route_arcs
 
 
@@ -47,3 +48,7 @@ def test_a_hub_does_not_gather_its_routes_in_one_task(spark, sf_small):
     assert "SortMergeJoin" not in plan
     # The last shuffle, on top of the plan, deals the pairs by source.
     assert plan.split("hashpartitioning(")[1].startswith("src")
+
+
+def test_published_tables_come_from_rows_counted_once(spark, sf_small):
+    assert all("Exchange" not in _plan(table) for table in split_graph(read_graph_folder(spark, sf_small)))
