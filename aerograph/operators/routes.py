@@ -7,9 +7,11 @@ row counts, so results are bags and are never deduplicated.
 
 Walks to a hub are built backwards from the hub: the hub set is tiny and is
 broadcast after a size check, so the edge table is never shuffled on the hub
-key, which holds a large share of all routes.  Each further level joins the
-route edges on the current head, then the head's airport rows.  Walks from
-south-west origins are built forwards from the filtered origins.
+key, which holds a large share of all routes.  Walks from south-west origins
+are built forwards from the filtered origins.  Each further level joins the
+walks with legs, routes that already carry the airport rows at their new end:
+a join multiplies the walks, and their rows then needn't be shuffled again to
+look up an airport.
 """
 
 from __future__ import annotations
@@ -114,24 +116,16 @@ def walks_from_origins(graph: PropertyGraph, origin: Column, max_routes: int = 2
         F.col("v_city").alias("originCity"), F.col("v_lat").alias("originLatitude"),
         F.col("v_lon").alias("originLongitude"), F.col("v_country").alias("originCountry"),
     ).where(origin)
-    walks = arcs.join(origins, arcs.a_src == origins.originId).select(
-        *origins.columns, F.col("a_dst").alias("head_id"),
-        F.array(F.col("originCode")).alias("route"),
-    )
+    legs = arcs.withColumnRenamed("a_dst", "v_id").join(airports.select("v_id", "v_code"), "v_id")
+    walks = origins.select("*", F.col("originId").alias("a_src"), F.array(F.col("originCode")).alias("route"))
     levels = []
     for n in range(1, max_routes + 1):
-        reached = walks.join(airports, walks.head_id == airports.v_id).select(
-            *[c for c in walks.columns if c not in ("head_id", "route")],
-            F.col("v_id").alias("head_id"),
+        walks = walks.join(legs, "a_src").select(
+            *origins.columns, F.col("v_id").alias("a_src"),
             F.concat(F.col("route"), F.array(F.col("v_code"))).alias("route"),
         )
         if n >= min_routes:
-            levels.append(reached.withColumn("stops", F.lit(n - 1)))
-        if n == max_routes:
-            break
-        walks = reached.join(arcs, reached.head_id == arcs.a_src).select(
-            *[c for c in reached.columns if c != "head_id"], F.col("a_dst").alias("head_id")
-        )
+            levels.append(walks.withColumn("stops", F.lit(n - 1)))
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from aerograph import queries as q
 from aerograph.graph import read_graph_folder
 from aerograph.graph_tables import split_graph
@@ -52,3 +54,17 @@ def test_a_hub_does_not_gather_its_routes_in_one_task(spark, sf_small):
 
 def test_published_tables_come_from_rows_counted_once(spark, sf_small):
     assert all("Exchange" not in _plan(table) for table in split_graph(read_graph_folder(spark, sf_small)))
+
+
+@pytest.mark.parametrize("query, key", [
+    (q.one_stop_departures, "a_src"),
+])
+def test_longest_walks_are_not_shuffled(spark, sf_small, query, key):
+    """The join that multiplies the walks is the last one: no airport is looked up after it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(query(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    longest = plan[plan.rindex("\n   +- "):]
+    assert longest.split("SortMergeJoin [")[1].startswith(key)
