@@ -48,10 +48,9 @@ def _arcs(graph: PropertyGraph) -> DataFrame:
     )
 
 
-def _head_rows(frontier: DataFrame, airports: DataFrame, origin: Column | None) -> DataFrame:
-    """Attach the head's airport rows and prepend its code to the route."""
-    heads = airports if origin is None else airports.where(origin)
-    return frontier.join(heads, frontier.head_id == heads.v_id).select(
+def _walk_rows(matches: DataFrame) -> DataFrame:
+    """Walks that start at an airport row and go on along ``tail``."""
+    return matches.select(
         "hub", "stops",
         F.col("v_id").alias("originId"), F.col("v_code").alias("originCode"),
         F.col("v_city").alias("originCity"), F.col("v_lat").alias("originLatitude"),
@@ -79,22 +78,20 @@ def walks_to_hubs(graph: PropertyGraph, hub_codes: Iterable[str] = (DEFAULT_HUB,
             F.col("v_id").alias("hub_id"), F.col("v_code").alias("hub")
         )
     )
-    frontier = arcs.join(hubs, arcs.a_dst == hubs.hub_id).select(
-        F.col("a_src").alias("head_id"), "hub", F.array(F.col("hub")).alias("tail"),
-        F.lit(0).alias("stops"),
+    last_legs = arcs.join(hubs, arcs.a_dst == hubs.hub_id).select(
+        F.col("a_src").alias("v_id"), "hub", F.array(F.col("hub")).alias("tail"), F.lit(0).alias("stops"),
     )
+    walks = _walk_rows(last_legs.join(airports, "v_id"))
+    legs = arcs.withColumnRenamed("a_src", "v_id").join(airports, "v_id")
     levels = []
     for n in range(1, max_routes + 1):
-        last = n == max_routes
-        walks = _head_rows(frontier, airports, None)
+        if n > 1:
+            onward = walks.select(
+                F.col("originId").alias("a_dst"), "hub", F.col("route").alias("tail"), (F.col("stops") + 1).alias("stops"),
+            )
+            walks = _walk_rows(legs.join(onward, "a_dst"))
         if n >= min_routes:
             levels.append(walks if origin is None else walks.where(origin))
-        if last:
-            break
-        frontier = arcs.join(walks, arcs.a_dst == walks.originId).select(
-            F.col("a_src").alias("head_id"), "hub", F.col("route").alias("tail"),
-            (F.col("stops") + 1).alias("stops"),
-        )
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
