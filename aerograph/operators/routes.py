@@ -240,18 +240,27 @@ def one_stop_departures(graph: PropertyGraph) -> DataFrame:
     return walks_from_origins(graph, _sw(), max_routes=2, min_routes=2).select(*DETAIL)
 
 
+def _found_by_both(arrivals: DataFrame, departures: DataFrame, hub: str) -> DataFrame:
+    """Distinct rows of both diagnostics.
+
+    Such a row starts in the south-west and ends at the hub, so each side first
+    drops the rows that the other can't have; only the rest is shuffled.
+    """
+    return arrivals.where(_sw()).intersect(departures.where(F.element_at("route", -1) == hub))
+
+
 def direct_intersection(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
     """Distinct rows found both by the arrivals and the departures diagnostics.
 
     Both sides are derived independently on purpose: the result should equal
     the distinct direct south-west-to-hub routes.
     """
-    return direct_arrivals(graph, hub).intersect(direct_departures(graph))
+    return _found_by_both(direct_arrivals(graph, hub), direct_departures(graph), hub)
 
 
 def one_stop_intersection(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
     """Distinct rows found both by the one-stop arrivals and departures."""
-    return one_stop_arrivals(graph, hub).intersect(one_stop_departures(graph))
+    return _found_by_both(one_stop_arrivals(graph, hub), one_stop_departures(graph), hub)
 
 
 def destinations_per_origin(graph: PropertyGraph) -> DataFrame:

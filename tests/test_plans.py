@@ -68,3 +68,8 @@ def test_longest_walks_are_not_shuffled(spark, sf_small, query, key):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     longest = plan[plan.rindex("\n   +- "):]
     assert longest.split("SortMergeJoin [")[1].startswith(key)
+
+
+def test_diagnostics_are_filtered_before_they_are_compared(spark, sf_small):
+    plan = _plan(q.one_stop_intersection(spark, sf_small))
+    assert plan.count("LessThan(lat,0.0)") == 2 and "= SEA)" in plan
