@@ -57,7 +57,7 @@ def test_published_tables_come_from_rows_counted_once(spark, sf_small):
 
 
 @pytest.mark.parametrize("query, key", [
-    (q.one_stop_departures, "a_src"), (q.two_stop_routes_to_hub, "a_dst"),
+    (q.one_stop_departures, "a_src"), (q.two_stop_routes_to_hub, "a_dst"), (q.routes_to_hub_within_stops, "a_dst"),
 ])
 def test_longest_walks_are_not_shuffled(spark, sf_small, query, key):
     """The join that multiplies the walks is the last one: no airport is looked up after it."""
