@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from aerograph.functions import haversine_miles
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs
 
 
 def _coords(graph: PropertyGraph) -> DataFrame:
@@ -27,11 +26,15 @@ def _coords(graph: PropertyGraph) -> DataFrame:
 
 
 def route_features(graph: PropertyGraph) -> DataFrame:
-    """Arc rows whose ends have coordinates, with the ``great_circle`` feature."""
+    """Arc rows whose ends have coordinates, with the ``great_circle`` feature.
+
+    Only airports have coordinates here, so looking them up also leaves out the
+    routes to anything else.
+    """
     c = _coords(graph)
     a = c.select(F.col("id").alias("src"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
     b = c.select(F.col("id").alias("dst"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    arcs = route_arcs(graph).join(a, "src").join(b, "dst")
+    arcs = graph.routes().join(a, "src").join(b, "dst")
     gc = haversine_miles(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2"))
     return arcs.select("id", "src", "dst", "dist", gc.alias("great_circle"))
 

@@ -7,6 +7,7 @@ import pytest
 from aerograph import queries as q
 from aerograph.graph import read_graph_folder
 from aerograph.graph_tables import split_graph
+from aerograph.operators.distance_model import route_features
 from aerograph.operators.network import route_arcs
 
 
@@ -73,3 +74,8 @@ def test_longest_walks_are_not_shuffled(spark, sf_small, query, key):
 def test_diagnostics_are_filtered_before_they_are_compared(spark, sf_small):
     plan = _plan(q.one_stop_intersection(spark, sf_small))
     assert plan.count("LessThan(lat,0.0)") == 2 and "= SEA)" in plan
+
+
+def test_distance_model_looks_up_each_end_once(spark, sf_small):
+    plan = _plan(route_features(read_graph_folder(spark, sf_small)))
+    assert "LeftSemi" not in plan
