@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs
+from aerograph.operators.network import route_arcs_by_ends
 from aerograph.operators.traversal import hub_ids
 from aerograph.plans import bounded_broadcast, materialise
 from aerograph.schema import DEFAULT_HUB
@@ -41,7 +41,7 @@ def hub_dependencies(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
     Only the losses of the last round are joined in each round.  The table of
     possible pairs holds as many rows as all shortest paths have stops.
     """
-    arcs = materialise(route_arcs(graph).where("src <> dst").select("src", "dst").distinct(), "arcs")
+    arcs = materialise(route_arcs_by_ends(graph).where("src <> dst").select("src", "dst").distinct(), "arcs")
     branches = hub_branches(arcs, hub_ids(graph, hub))
     # Only routes towards a hub can lead there.
     arcs = materialise(arcs.join(branches.select(F.col("id").alias("dst")), "dst", "left_semi"), "arcs-to-hubs")

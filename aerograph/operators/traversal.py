@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs
+from aerograph.operators.network import route_arcs, route_arcs_by_ends
 from aerograph.plans import cut_lineage
 from aerograph.plans.joins import DEFAULT_BROADCAST_ROWS
 from aerograph.schema import DEFAULT_HUB
@@ -33,7 +33,7 @@ def min_stops_to_hub(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> DataFrame:
 
     Breadth-first search backwards from the hubs over distinct arc pairs.
     """
-    arcs = cut_lineage(route_arcs(graph).select("src", "dst").distinct())
+    arcs = cut_lineage(route_arcs_by_ends(graph).select("src", "dst").distinct())
     visited = cut_lineage(hub_ids(graph, hub).withColumn("hops", F.lit(0)))
     frontier, size, level = visited, visited.count(), 0
     while size > 0:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from aerograph import queries as q
 from aerograph.graph import read_graph_folder
 from aerograph.graph_tables import split_graph
 from aerograph.operators.distance_model import route_features
-from aerograph.operators.network import route_arcs
+from aerograph.operators.network import route_arcs, route_arcs_by_ends
 
 
 def _plan(df) -> str:
@@ -79,3 +81,13 @@ def test_diagnostics_are_filtered_before_they_are_compared(spark, sf_small):
 def test_distance_model_looks_up_each_end_once(spark, sf_small):
     plan = _plan(route_features(read_graph_folder(spark, sf_small)))
     assert "LeftSemi" not in plan
+
+
+def test_memory_of_grouped_routes_is_bounded(spark, sf_small, monkeypatch):
+    """Tasks grow in number with the edges, and a hub's routes are dealt over all of them."""
+    monkeypatch.setattr("aerograph.plans.dealing.ROWS_PER_TASK", 100)
+    graph = read_graph_folder(spark, sf_small)
+    plan = _plan(route_arcs_by_ends(graph).select("src", "dst").distinct())
+    # The first shuffle in the text is the last one to run; no other groups the pairs again.
+    assert f"hashpartitioning(src, dst, {graph.edges.count() // 100})" in re.sub(r"#\d+L?", "", plan)
+    assert re.sub(r"#\d+L?", "", plan).split("hashpartitioning(")[1].startswith("src, dst")
