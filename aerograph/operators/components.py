@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs, route_nodes
-from aerograph.plans import cut_lineage, materialise
+from aerograph.operators.network import route_arcs_by_ends, route_nodes
+from aerograph.plans import cut_lineage, deal, materialise
 
 
 def _propagate_min(labels: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -53,10 +53,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
         edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(F.col("a") != F.col("b")).distinct(),
         "edges",
     )
-    if rest.isEmpty():
+    left = rest.count()
+    if not left:
         return rest.select(F.col("a").alias("id"), F.col("a").alias("component"))
     rounds = []
-    while not rest.isEmpty():
+    while left:
         order = F.lit(len(rounds) // 2)
         both = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parent = materialise(
@@ -67,13 +68,14 @@ def component_labels(edges: DataFrame) -> DataFrame:
             "parents",
         )
         rounds.append(parent)
-        rest = materialise(
+        survivors = (
             rest.join(parent.select(F.col("id").alias("a"), F.col("parent").alias("pa")), "a")
             .join(parent.select(F.col("id").alias("b"), F.col("parent").alias("pb")), "b")
             .where(F.col("pa") != F.col("pb"))
-            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct(),
-            "edges",
+            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
         )
+        rest = materialise(deal(survivors, left, "a", "b").distinct(), "edges")
+        left = rest.count()
     labels = rounds.pop()
     while rounds:
         later = labels.select(F.col("id").alias("parent"), F.col("parent").alias("root"))
@@ -87,7 +89,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 def connected_components(graph: PropertyGraph) -> DataFrame:
     """Weakly connected components: ``id, component`` (smallest id in it)."""
-    labels = component_labels(route_arcs(graph).select("src", "dst"))
+    labels = component_labels(route_arcs_by_ends(graph).select("src", "dst"))
     return route_nodes(graph).join(labels, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
@@ -104,7 +106,7 @@ def strongly_connected_components(graph: PropertyGraph, trim_rounds: int = 3) ->
     """
     nodes = cut_lineage(route_nodes(graph))
     arcs = cut_lineage(
-        route_arcs(graph).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+        route_arcs_by_ends(graph).where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     )
     done = []
     while nodes.count() > 0:
