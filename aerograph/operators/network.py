@@ -48,25 +48,19 @@ def route_arcs_by_ends(graph: PropertyGraph) -> DataFrame:
 def airport_degrees(graph: PropertyGraph) -> DataFrame:
     """Outgoing and incoming arc counts of every node, zero included.
 
-    Both counts come from one aggregation: each arc contributes one out to
-    its source and one in to its target (a self-loop gives both to one node).
+    Each arc contributes one out to its source and one in to its target (a
+    self-loop gives both to one node), each airport row nothing.  So one
+    aggregation finds both counts and the nodes without arcs.  A task counts
+    the arcs that it holds before they are shuffled, under up to two ids each,
+    so they are dealt over tasks of bounded size.
     """
-    arcs = route_arcs(graph)
-    ends = arcs.select(
-        F.explode(F.array(
-            F.struct(F.col("src").alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-            F.struct(F.col("dst").alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i")),
-        )).alias("e")
-    )
-    counts = ends.groupBy(F.col("e.n").alias("d_id")).agg(
-        F.sum("e.o").cast("long").alias("d_out"), F.sum("e.i").cast("long").alias("d_in")
-    )
-    nodes = route_nodes(graph)
-    return nodes.join(counts, nodes.id == counts.d_id, "left").select(
-        "id",
-        F.coalesce(F.col("d_out"), F.lit(0).cast("long")).alias("out_routes"),
-        F.coalesce(F.col("d_in"), F.lit(0).cast("long")).alias("in_routes"),
-    )
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    ends = route_arcs_by_ends(graph).select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), one.alias("o"), none.alias("i")),
+        F.struct(F.col("dst").alias("id"), none.alias("o"), one.alias("i")),
+    )))
+    airports = graph.airports().select("id", none.alias("o"), none.alias("i"))
+    return ends.unionByName(airports).groupBy("id").agg(F.sum("o").alias("out_routes"), F.sum("i").alias("in_routes"))
 
 
 def top_hubs_by_degree(graph: PropertyGraph, n: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ from aerograph import queries as q
 from aerograph.graph import read_graph_folder
 from aerograph.graph_tables import split_graph
 from aerograph.operators.distance_model import route_features
-from aerograph.operators.network import route_arcs, route_arcs_by_ends
+from aerograph.operators.network import airport_degrees, route_arcs, route_arcs_by_ends
 
 
 def _plan(df) -> str:
@@ -91,3 +91,12 @@ def test_memory_of_grouped_routes_is_bounded(spark, sf_small, monkeypatch):
     # The first shuffle in the text is the last one to run; no other groups the pairs again.
     assert f"hashpartitioning(src, dst, {graph.edges.count() // 100})" in re.sub(r"#\d+L?", "", plan)
     assert re.sub(r"#\d+L?", "", plan).split("hashpartitioning(")[1].startswith("src, dst")
+
+
+def test_degrees_are_counted_in_tasks_of_bounded_size(spark, sf_small, monkeypatch):
+    monkeypatch.setattr("aerograph.plans.dealing.ROWS_PER_TASK", 100)
+    graph = read_graph_folder(spark, sf_small)
+    plan = re.sub(r"#\d+L?", "", _plan(airport_degrees(graph)))
+    assert f"hashpartitioning(src, dst, {graph.edges.count() // 100})" in plan
+    # Airports without routes come with the same aggregation, not by a join of the counts.
+    assert "LeftOuter" not in plan
