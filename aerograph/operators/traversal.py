@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs, route_arcs_by_ends
+from aerograph.operators.network import route_arcs_by_ends
 from aerograph.plans import cut_lineage
 from aerograph.plans.joins import DEFAULT_BROADCAST_ROWS
 from aerograph.schema import DEFAULT_HUB
@@ -56,7 +56,7 @@ def shortest_distance_to_hub(graph: PropertyGraph, hub: str = DEFAULT_HUB) -> Da
     the previous round, until nothing improves.
     """
     arcs = cut_lineage(
-        route_arcs(graph).where(F.col("dist").isNotNull() & (F.col("dist") >= 0))
+        route_arcs_by_ends(graph).where(F.col("dist").isNotNull() & (F.col("dist") >= 0))
         .groupBy("src", "dst").agg(F.min("dist").cast("long").alias("w"))
     )
     hubs = hub_ids(graph, hub)
