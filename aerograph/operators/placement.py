@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.graph import PropertyGraph
-from aerograph.operators.network import route_arcs, route_nodes
+from aerograph.operators.network import route_arcs_by_ends, route_nodes
 from aerograph.plans import materialise
 
 
@@ -19,8 +19,10 @@ def hub_placement(graph: PropertyGraph, hubs: int = 20) -> DataFrame:
     the counts of the others that cover them, so each route is counted down once.
     """
     nodes = route_nodes(graph)
-    covers = materialise(route_arcs(graph).select(F.col("dst").alias("hub"), F.col("src").alias("id")).unionByName(
-        nodes.select(F.col("id").alias("hub"), "id")).distinct(), "covers")
+    # Every airport covers itself, so self-loops are left to the nodes and no pair comes from both tables.
+    arcs = route_arcs_by_ends(graph).where("src <> dst").select("src", "dst").distinct()
+    covers = materialise(arcs.select(F.col("dst").alias("hub"), F.col("src").alias("id")).unionByName(
+        nodes.select(F.col("id").alias("hub"), "id")), "covers")
     gains = materialise(covers.groupBy("hub").agg(F.count(F.lit(1)).alias("gain")), "gains")
     done, chosen, covered = None, [], 0
     while len(chosen) < hubs:
