@@ -269,3 +269,10 @@ def test_diversions_across_the_date_line_and_the_pole(spark):
     graph = PropertyGraph(spark.createDataFrame(rows, "id long, lat double, lon double, labelV string"), None)
     found = {(r["id"], r["rank"]): (r["alternate"], round(r["miles"], 6)) for r in diversions.diversion_airports(graph).collect()}
     assert found == _nearest({i: [p] for i, p in at.items()}) and len(found) == 4 + 21
+
+
+def test_results_do_not_depend_on_how_routes_are_dealt(spark, sf_small, monkeypatch):
+    searches = [q.airport_degrees, q.connected_components, q.hub_placement, q.new_route_candidates, q.shortest_distance_to_hub]
+    few = [sorted(search(spark, sf_small).collect()) for search in searches]
+    monkeypatch.setattr("aerograph.plans.dealing.ROWS_PER_TASK", 500)
+    assert [sorted(search(spark, sf_small).collect()) for search in searches] == few
